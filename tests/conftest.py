@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import os
+
+# One BLAS thread in the test process: multithreaded OpenBLAS calls made next
+# to a running Spark session stalled here under pytest.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
+import math
 import tempfile
 
 import pytest

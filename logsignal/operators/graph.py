@@ -35,6 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         jumped = cut_lineage(jumped) if rnd % checkpoint_every == 0 else jumped.cache()
         changed = jumped.join(labels.withColumnRenamed("comp", "old"), "id").filter(
             F.col("comp") != F.col("old")).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break

@@ -88,7 +88,6 @@ def gaussian_outliers(spark: SparkSession, base_dir: str, epsilon: float = 3e-4)
 
 
 def _outlier_report(pts: DataFrame, epsilon: float = 3e-4) -> DataFrame:
-    pts = pts.cache()
     scored = GaussianModel.fit(pts).transform(pts, epsilon)
     return scored.select("service", "x", "y", feat.rule_label(F.col("x"), F.col("y")).alias("rule_label"),
                          "density", "is_outlier")

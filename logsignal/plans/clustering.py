@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsignal.operators import evaluation as ev
 from logsignal.operators.dbscan import dbscan as _dbscan
 from logsignal.operators.dbscan import dbscan_summary as _summary
 from logsignal.operators.features import rule_label
 from logsignal.plans.analysis import points
-from pyspark.sql import functions as F
 
 EPS = 0.6
 MIN_SAMPLES = 3
@@ -32,42 +32,55 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
                            F.col("cluster").alias("k")).cache()
 
 
+def _score(spark: SparkSession, base_dir: str, compute):
+    """Run ``compute`` on the cached labelling and release the cache afterwards."""
+    lab = _labelled(spark, base_dir)
+    try:
+        return compute(lab)
+    finally:
+        lab.unpersist()
+
+
 def _one(spark: SparkSession, name: str, value) -> DataFrame:
     return spark.createDataFrame([(None if value is None else float(value),)], f"{name} DOUBLE")
 
 
 def homogeneity_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """MI / H(rule labels): 1 when each cluster holds one rule label."""
-    return _one(spark, "homogeneity", ev.homogeneity(ev.entropy_terms(ev.contingency(_labelled(spark, base_dir)))))
+    value = _score(spark, base_dir, lambda lab: ev.homogeneity(ev.entropy_terms(ev.contingency(lab))))
+    return _one(spark, "homogeneity", value)
 
 
 def completeness_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """MI / H(clusters): 1 when each rule label lies in one cluster."""
-    return _one(spark, "completeness", ev.completeness(ev.entropy_terms(ev.contingency(_labelled(spark, base_dir)))))
+    value = _score(spark, base_dir, lambda lab: ev.completeness(ev.entropy_terms(ev.contingency(lab))))
+    return _one(spark, "completeness", value)
 
 
 def v_measure_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Harmonic mean of homogeneity and completeness."""
-    return _one(spark, "v_measure", ev.v_measure(ev.entropy_terms(ev.contingency(_labelled(spark, base_dir)))))
+    value = _score(spark, base_dir, lambda lab: ev.v_measure(ev.entropy_terms(ev.contingency(lab))))
+    return _one(spark, "v_measure", value)
 
 
 def adjusted_rand_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair agreement of rule labels and clusters, corrected for chance."""
-    return _one(spark, "ari", ev.adjusted_rand(ev.contingency(_labelled(spark, base_dir))))
+    return _one(spark, "ari", _score(spark, base_dir, lambda lab: ev.adjusted_rand(ev.contingency(lab))))
 
 
 def adjusted_mutual_info(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mutual information of rule labels and clusters, corrected for chance (hypergeometric model)."""
-    return _one(spark, "ami", ev.adjusted_mutual_info(ev.contingency(_labelled(spark, base_dir))))
+    return _one(spark, "ami", _score(spark, base_dir, lambda lab: ev.adjusted_mutual_info(ev.contingency(lab))))
 
 
 def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact mean silhouette of the DBSCAN clustering (noise as a cluster)."""
-    value, _ = ev.silhouette(_labelled(spark, base_dir).withColumnRenamed("k", "cluster"))
+    value, _ = _score(spark, base_dir, lambda lab: ev.silhouette(lab.withColumnRenamed("k", "cluster")))
     return _one(spark, "silhouette", value)
 
 
 def silhouette_sampled(spark: SparkSession, base_dir: str, sample_size: int = 2000) -> DataFrame:
     """Mean silhouette estimated from a hash sample of points scored against all points."""
-    value, used = ev.silhouette(_labelled(spark, base_dir).withColumnRenamed("k", "cluster"), sample_size=sample_size)
+    value, used = _score(spark, base_dir,
+                         lambda lab: ev.silhouette(lab.withColumnRenamed("k", "cluster"), sample_size=sample_size))
     return spark.createDataFrame([(value, used)], "silhouette DOUBLE, n_used BIGINT")

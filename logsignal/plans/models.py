@@ -26,7 +26,7 @@ def kmeans_fit(spark: SparkSession, base_dir: str, k: int = 4, n_init: int = 10)
 
 
 def kmeans(spark: SparkSession, base_dir: str, k: int = 4, n_init: int = 10) -> DataFrame:
-    """k-means (k-means|| start, best of 10): per point its cluster, centre and the inertia."""
+    """k-means (k-means++ starts, best of 10): per point its cluster, centre and the inertia."""
     pts = points(spark, base_dir)
     return km.fit_kmeans(pts, k=k, n_init=n_init, seed=SEED).transform(pts)
 
@@ -40,7 +40,7 @@ def minibatch_kmeans(spark: SparkSession, base_dir: str, k: int = 4, batch_size:
 
 def align_centres(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """For each k-means centre, the nearest mini-batch k-means centre."""
-    pts = points(spark, base_dir).cache()
+    pts = points(spark, base_dir)
     a = km.fit_kmeans(pts, k=k, seed=SEED)
     b = km.fit_minibatch_kmeans(pts, k=k, seed=SEED)
     rows = km.align_centres(a.centres, b.centres)
@@ -65,7 +65,7 @@ def cluster_inertia(spark: SparkSession, base_dir: str, centres: list[tuple[floa
 
 
 def _mixtures(spark: SparkSession, base_dir: str, ks: tuple[int, ...]):
-    pts = points(spark, base_dir).cache()
+    pts = points(spark, base_dir)
     return pts, {k: fit_mixture(pts, k, seed=SEED) for k in ks}
 
 

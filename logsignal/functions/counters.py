@@ -31,6 +31,16 @@ def interval_start(time_col: str, interval_seconds: int) -> Column:
 _seconds_expr = interval_start
 
 
+def operation_consumers(payload: str = "proto_content") -> Column:
+    """The consumer id of every operation, as an array with one element per operation.
+
+    Extracting one field of the struct array (rather than reading the whole
+    array or looping with ``transform``) lets the Parquet scan read only that
+    nested column.
+    """
+    return F.col(f"{payload}.operations.consumer_project_id")
+
+
 def service_name(payload: str = "proto_content") -> Column:
     return F.coalesce(F.col(f"{payload}.service_name"), F.lit(""))
 
@@ -64,9 +74,9 @@ def entry_counters(
         F.col(time_col).alias("time_usec"),
         _seconds_expr(time_col, interval_seconds).alias("seconds"),
         service_name(payload).alias("service"),
-        list_length(F.col(f"{payload}.operations")).alias("query"),
-        list_length(F.col(f"{payload}.check_errors")).alias("check_error"),
-        list_length(F.col(f"{payload}.quota_errors")).alias("quota_error"),
+        list_length(operation_consumers(payload)).alias("query"),
+        list_length(F.col(f"{payload}.check_errors.code")).alias("check_error"),
+        list_length(F.col(f"{payload}.quota_errors.code")).alias("quota_error"),
         status_failed(payload).alias("status_error"),
     )
 
@@ -83,10 +93,7 @@ def consumer_queries(
     operations give none (``explode``, not ``explode_outer``).
     """
     rows = counted(entries, time_col)
-    consumers = F.transform(
-        F.col(f"{payload}.operations"), lambda o: F.coalesce(o["consumer_project_id"], F.lit(""))
-    )
     return rows.select(
         _seconds_expr(time_col, interval_seconds).alias("seconds"),
-        F.explode(consumers).alias("consumer"),
-    )
+        F.explode(operation_consumers(payload)).alias("consumer"),
+    ).select("seconds", F.coalesce(F.col("consumer"), F.lit("")).alias("consumer"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsignal.functions.counters import consumer_queries, counted, entry_counters, interval_start, list_length
-from logsignal.functions.counters import service_name, status_failed
+from logsignal.functions.counters import operation_consumers, service_name, status_failed
 from logsignal.functions.numeric import range_deviation, ratio_nan_inf
 
 COUNTERS = ["query", "check_error", "quota_error", "status_error"]
@@ -109,16 +109,16 @@ def entity_intervals(
     service_row = F.struct(
         F.lit("service").alias("entity_type"),
         service_name(payload).alias("entity_name"),
-        list_length(F.col(f"{payload}.operations")).alias("query"),
-        list_length(F.col(f"{payload}.check_errors")).alias("check_error"),
-        list_length(F.col(f"{payload}.quota_errors")).alias("quota_error"),
+        list_length(operation_consumers(payload)).alias("query"),
+        list_length(F.col(f"{payload}.check_errors.code")).alias("check_error"),
+        list_length(F.col(f"{payload}.quota_errors.code")).alias("quota_error"),
         status_failed(payload).alias("status_error"),
     )
     consumer_rows = F.transform(
-        F.coalesce(F.col(f"{payload}.operations"), F.array()),
-        lambda o: F.struct(
+        F.coalesce(operation_consumers(payload), F.array().cast("array<string>")),
+        lambda c: F.struct(
             F.lit("consumer").alias("entity_type"),
-            F.coalesce(o["consumer_project_id"], F.lit("")).alias("entity_name"),
+            F.coalesce(c, F.lit("")).alias("entity_name"),
             F.lit(1).cast("long").alias("query"),
             zero.alias("check_error"),
             zero.alias("quota_error"),

@@ -95,31 +95,76 @@ def _nearest_in_arrays() -> Column:
     return F.array_min(cands)
 
 
-def kmeanspp_starts(points: DataFrame, k: int, n_init: int, seed: int, key: str = "service"
+def kmeanspp_starts(points: DataFrame, ks: list[int], seed: int, key: str = "service"
                     ) -> list[list[tuple[float, float]]]:
-    """k-means++ starts for ``n_init`` runs at once: one aggregation per chosen centre.
+    """k-means++ starts, one per entry of ``ks`` (its k), all drawn in the same passes.
 
-    Each step draws, per start, one point with probability proportional to its
-    squared distance to the centres chosen so far, by the largest
-    ``log(u) / weight`` (weighted sampling without a sort).
+    Each pass draws, per start that still needs a centre, one point with
+    probability proportional to its squared distance to the centres chosen so
+    far, by the largest ``log(u) / weight`` (weighted sampling without a sort).
     """
+    n_init = len(ks)
     expanded = points.select(key, "x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
     u = _uniform(F.col(key), F.lit(seed), F.col("start"), F.lit(0))
     first = expanded.groupBy("start").agg(F.max_by(F.struct("x", "y"), u).alias("c")).collect()
     centres = [[] for _ in range(n_init)]
     for r in first:
         centres[r.start].append((r.c.x, r.c.y))
-    for step in range(1, k):
+    for step in range(1, max(ks)):
         w = _nearest_in_arrays()["d2"]
         u = _uniform(F.col(key), F.lit(seed), F.col("start"), F.col("step"))
         score = F.when(w > 0, F.log(u) / w).otherwise(F.lit(float("-inf")))
-        picked = _with_centres(expanded, centres, step).groupBy("start").agg(
+        needing = [s for s in range(n_init) if len(centres[s]) < ks[s]]
+        picked = _with_centres(expanded.filter(F.col("start").isin(needing)), centres, step).groupBy("start").agg(
             F.max_by(F.struct("x", "y"), score).alias("c")).collect()
         for r in picked:
             centres[r.start].append((r.c.x, r.c.y))
     return centres
 
 
+def _lloyd(pts: DataFrame, centres: list[list[tuple[float, float]]], max_iter: int, tol: float
+           ) -> list[list[tuple[float, float]]]:
+    """Lloyd iterations for several starts at once: one aggregation per iteration for all of them."""
+    var = pts.agg(F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
+    threshold = tol * (((var.vx or 0.0) + (var.vy or 0.0)) / 2.0)
+    n_init = len(centres)
+    expanded = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
+    active = set(range(n_init))
+    centres = [list(c) for c in centres]
+    for _ in range(max_iter):
+        if not active:
+            break
+        near = _nearest_in_arrays()
+        live = [cs if s in active else [] for s, cs in enumerate(centres)]
+        rows = (_with_centres(expanded, live).filter(F.size("cx") > 0)
+                .select("start", near["j"].alias("j"), "x", "y")
+                .groupBy("start", "j").agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("sx"),
+                                           F.sum("y").alias("sy")).collect())
+        sums: dict[int, dict[int, tuple]] = {}
+        for r in rows:
+            sums.setdefault(r.start, {})[r.j] = (r.c, r.sx, r.sy)
+        for s in list(active):
+            cs = centres[s]
+            shift = 0.0
+            for j, (c, sx, sy) in sums.get(s, {}).items():
+                nx, ny = sx / c, sy / c
+                shift += (nx - cs[j][0]) ** 2 + (ny - cs[j][1]) ** 2
+                cs[j] = (nx, ny)
+            if shift <= threshold:
+                active.discard(s)
+    return centres
+
+
+def kmeans_per_k(points: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 300, tol: float = 1e-4,
+                 key: str = "service") -> list[list[tuple[float, float]]]:
+    """One k-means++ start and Lloyd run for each k in ``ks``, all in shared passes; centres in (x, y) order."""
+    pts = points.select(key, "x", "y").cache()
+    try:
+        return [_ordered(c) for c in _lloyd(pts, kmeanspp_starts(pts, ks, seed, key), max_iter, tol)]
+    finally:
+        pts.unpersist()
+
+
 def _best_start(expanded: DataFrame, centres: list[list[tuple[float, float]]]) -> int:
     """The start whose centres have the lowest inertia (one aggregation for all starts)."""
     near = _nearest_in_arrays()
@@ -138,35 +183,8 @@ def fit_kmeans(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 0, m
     """
     pts = points.select(key, "x", "y").cache()
     try:
-        var = pts.agg(F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
-        threshold = tol * (((var.vx or 0.0) + (var.vy or 0.0)) / 2.0)
-        centres = kmeanspp_starts(pts, k, n_init, seed, key)
+        centres = _lloyd(pts, kmeanspp_starts(pts, [k] * n_init, seed, key), max_iter, tol)
         expanded = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
-        active = set(range(n_init))
-        cost = [float("inf")] * n_init
-        for _ in range(max_iter):
-            if not active:
-                break
-            near = _nearest_in_arrays()
-            live = [cs if s in active else [] for s, cs in enumerate(centres)]
-            rows = (_with_centres(expanded, [c for c in live]).filter(F.size("cx") > 0)
-                    .select("start", near["j"].alias("j"), near["d2"].alias("d2"), "x", "y")
-                    .groupBy("start", "j").agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("sx"),
-                                               F.sum("y").alias("sy"), F.sum("d2").alias("sd2")).collect())
-            sums: dict[int, dict[int, tuple]] = {}
-            for r in rows:
-                sums.setdefault(r.start, {})[r.j] = (r.c, r.sx, r.sy, r.sd2)
-            for s in list(active):
-                cs = list(centres[s])
-                cost[s] = sum(v[3] for v in sums.get(s, {}).values())
-                shift = 0.0
-                for j, (c, sx, sy, _) in sums.get(s, {}).items():
-                    nx, ny = sx / c, sy / c
-                    shift += (nx - cs[j][0]) ** 2 + (ny - cs[j][1]) ** 2
-                    cs[j] = (nx, ny)
-                centres[s] = cs
-                if shift <= threshold:
-                    active.discard(s)
         best = _best_start(expanded, centres)
         chosen = _ordered(centres[best])
         return KMeansResult(chosen, float(inertia(pts, chosen).first().inertia), seed + best)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsignal.operators.kmeans import fit_kmeans, nearest_struct
+from logsignal.operators.kmeans import kmeans_per_k, nearest_struct
 
 LOG_2PI = math.log(2 * math.pi)
 
@@ -110,35 +110,98 @@ def _m_step(sums: list[tuple], n: int, reg_covar: float) -> tuple[Component, ...
     return tuple(comps)
 
 
-def fit_mixture(points: DataFrame, k: int, seed: int = 0, max_iter: int = 100, tol: float = 1e-3,
-                reg_covar: float = 1e-6, key: str = "service") -> GaussianMixture:
+def fit_mixtures(points: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 100, tol: float = 1e-3,
+                 reg_covar: float = 1e-6, key: str = "service") -> dict[int, GaussianMixture]:
+    """Fit one mixture per k in ``ks``; every EM pass aggregates the moments of all unconverged mixtures."""
     pts = points.select(key, "x", "y").cache()
     try:
-        if k == 1:
-            resp0 = [F.lit(1.0)]
-        else:
-            km = fit_kmeans(pts, k=k, n_init=1, seed=seed, key=key)
-            label = nearest_struct(km.centres)["centre"]
-            resp0 = [F.when(label == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(k)]
-        sums, _, n = _moments(pts, resp0, None)
-        comps = _m_step(sums, n, reg_covar)
-        prev = -math.inf
-        converged = False
-        ll_mean = -math.inf
-        it = 0
+        multi = [k for k in ks if k > 1]
+        starts = dict(zip(multi, kmeans_per_k(pts, multi, seed=seed, key=key))) if multi else {}
+        resp0 = []
+        for k in ks:
+            if k == 1:
+                resp0.append([F.lit(1.0)])
+            else:
+                label = nearest_struct(starts[k])["centre"]
+                resp0.append([F.when(label == j, F.lit(1.0)).otherwise(F.lit(0.0)) for j in range(k)])
+        sums, _, n = _moments_many(pts, resp0, None)
+        comps = {k: _m_step(sm, n, reg_covar) for k, sm in zip(ks, sums)}
+        prev = {k: -math.inf for k in ks}
+        ll_mean = {k: -math.inf for k in ks}
+        n_iter = {k: 0 for k in ks}
+        converged = {k: False for k in ks}
+        active = list(ks)
         for it in range(1, max_iter + 1):
-            model = GaussianMixture(comps, it, False, ll_mean)
-            lse = model.log_likelihood_col()
-            joint = model._joint(F.col("x"), F.col("y"))
-            resp = [F.exp(j - lse) for j in joint]
-            sums, ll_sum, n = _moments(pts, resp, lse)
-            ll_mean = ll_sum / n
-            comps = _m_step(sums, n, reg_covar)
-            if abs(ll_mean - prev) < tol:
-                converged = True
+            if not active:
                 break
-            prev = ll_mean
-        order = sorted(range(k), key=lambda j: (comps[j].mean_x, comps[j].mean_y))
-        return GaussianMixture(tuple(comps[j] for j in order), it, converged, ll_mean)
+            staged, resp, lls = _staged_responsibilities(pts, [comps[k] for k in active], it, ll_mean, active)
+            sums, ll_sums, n = _moments_many(staged, resp, lls)
+            for k, sm, ll in zip(list(active), sums, ll_sums):
+                ll_mean[k] = ll / n
+                comps[k] = _m_step(sm, n, reg_covar)
+                n_iter[k] = it
+                if abs(ll_mean[k] - prev[k]) < tol:
+                    converged[k] = True
+                    active.remove(k)
+                prev[k] = ll_mean[k]
+        out = {}
+        for k in ks:
+            order = sorted(range(k), key=lambda j: (comps[k][j].mean_x, comps[k][j].mean_y))
+            out[k] = GaussianMixture(tuple(comps[k][j] for j in order), n_iter[k], converged[k], ll_mean[k])
+        return out
     finally:
         pts.unpersist()
+
+
+def _staged_responsibilities(pts: DataFrame, comps_list: list, it: int, ll_mean: dict, ks: list[int]):
+    """Joint log densities, their log-sum-exp and the responsibilities as separate projections.
+
+    Staging keeps every density computed once per row (a single nested
+    expression would repeat each density inside every responsibility).
+    """
+    joint_cols, names = [], []
+    for m, comps in enumerate(comps_list):
+        model = GaussianMixture(comps, it, False, ll_mean[ks[m]])
+        cols = [f"j{m}_{j}" for j in range(len(comps))]
+        joint_cols += [e.alias(c) for e, c in zip(model._joint(F.col("x"), F.col("y")), cols)]
+        names.append(cols)
+    step1 = pts.select("x", "y", *joint_cols)
+    lse_cols = []
+    for m, cols in enumerate(names):
+        if len(cols) == 1:
+            lse_cols.append(F.col(cols[0]).alias(f"lse{m}"))
+        else:
+            mx = F.greatest(*[F.col(c) for c in cols])
+            lse_cols.append((mx + F.log(sum((F.exp(F.col(c) - mx) for c in cols), F.lit(0.0)))).alias(f"lse{m}"))
+    step2 = step1.select("*", *lse_cols)
+    resp_cols = [F.exp(F.col(c) - F.col(f"lse{m}")).alias(f"r{m}_{j}") for m, cols in enumerate(names)
+                 for j, c in enumerate(cols)]
+    step3 = step2.select("x", "y", *[F.col(f"lse{m}") for m in range(len(names))], *resp_cols)
+    resp = [[F.col(f"r{m}_{j}") for j in range(len(cols))] for m, cols in enumerate(names)]
+    lls = [F.col(f"lse{m}") for m in range(len(names))]
+    return step3, resp, lls
+
+
+def fit_mixture(points: DataFrame, k: int, seed: int = 0, max_iter: int = 100, tol: float = 1e-3,
+                reg_covar: float = 1e-6, key: str = "service") -> GaussianMixture:
+    """Fit one mixture with k components."""
+    return fit_mixtures(points, [k], seed, max_iter, tol, reg_covar, key)[k]
+
+
+def _moments_many(df: DataFrame, resps: list[list[Column]], lls: list[Column] | None
+                  ) -> tuple[list[list[tuple]], list[float], int]:
+    """Weighted moments of several mixtures in one aggregation."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for m, resp in enumerate(resps):
+        if lls is not None:
+            aggs.append(F.sum(lls[m]).alias(f"ll_{m}"))
+        for j, r in enumerate(resp):
+            aggs += [F.sum(r).alias(f"w{m}_{j}"), F.sum(r * F.col("x")).alias(f"sx{m}_{j}"),
+                     F.sum(r * F.col("y")).alias(f"sy{m}_{j}"), F.sum(r * F.col("x") * F.col("x")).alias(f"sxx{m}_{j}"),
+                     F.sum(r * F.col("x") * F.col("y")).alias(f"sxy{m}_{j}"),
+                     F.sum(r * F.col("y") * F.col("y")).alias(f"syy{m}_{j}")]
+    row = df.agg(*aggs).first()
+    sums = [[tuple(row[f"{p}{m}_{j}"] or 0.0 for p in ("w", "sx", "sy", "sxx", "sxy", "syy")) for j in range(len(resp))]
+            for m, resp in enumerate(resps)]
+    lls_out = [row[f"ll_{m}"] for m in range(len(resps))] if lls is not None else []
+    return sums, lls_out, int(row["n"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.operators import kmeans as km
-from logsignal.operators.mixture import fit_mixture
+from logsignal.operators.mixture import fit_mixtures
 from logsignal.plans.analysis import points
 
 SEED = 0
@@ -66,7 +66,7 @@ def cluster_inertia(spark: SparkSession, base_dir: str, centres: list[tuple[floa
 
 def _mixtures(spark: SparkSession, base_dir: str, ks: tuple[int, ...]):
     pts = points(spark, base_dir)
-    return pts, {k: fit_mixture(pts, k, seed=SEED) for k in ks}
+    return pts, fit_mixtures(pts, list(ks), seed=SEED)
 
 
 def gmm_fit(spark: SparkSession, base_dir: str, ks: tuple[int, ...] = (1, 2, 3)) -> DataFrame:

@@ -79,3 +79,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("logsignal", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch table this run created with :func:`scratch_path` (nothing else)."""
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError("only scratch paths created under the checkpoint folder can be removed")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

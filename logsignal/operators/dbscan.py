@@ -112,9 +112,13 @@ def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str =
     near_box = pairs.join(mine, "cell").filter(dx * dx + dy * dy <= F.lit(eps2))
     linked = near_box.join(theirs, "ncell").filter(close).select(
         F.col("comp").alias("src"), F.col("ncomp").alias("dst")).distinct()
-    comp2 = connected_components(comp1.select(F.col("comp").alias("id")).distinct(), linked)
-    cell_comp = comp1.join(comp2.select(F.col("id").alias("comp"), F.col("comp").alias("final")), "comp").select(
-        F.col("id").alias("cell"), "final")
+    linked = cut_lineage(linked)
+    if linked.limit(1).count() == 0:
+        cell_comp = comp1.select(F.col("id").alias("cell"), F.col("comp").alias("final"))
+    else:
+        comp2 = connected_components(comp1.select(F.col("comp").alias("id")).distinct(), linked)
+        cell_comp = comp1.join(comp2.select(F.col("id").alias("comp"), F.col("comp").alias("final")), "comp").select(
+            F.col("id").alias("cell"), "final")
 
     # Number clusters by their smallest core key.
     named = core.join(cell_comp, "cell").groupBy("final").agg(F.min("kmin").alias("label"))

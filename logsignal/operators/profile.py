@@ -97,6 +97,67 @@ def minmax_normalize(frame: DataFrame, features: list[str] | None = None, key: s
     return frame.select(key, *cols)
 
 
+def exact_quantiles(long_values: DataFrame, probs: list[float], accuracy: int = 10000) -> dict:
+    """Exact interpolated quantiles ``v[(n-1)p]`` per feature of ``(feature, v)`` rows, without sorting.
+
+    ``percentile_approx`` brackets every target rank (its rank error is at most
+    n / accuracy); one pass then counts the values below each bracket and
+    groups the values inside it by value. Only those grouped brackets, whose
+    size the accuracy bounds, reach the Spark driver, where the order
+    statistics are read off exactly. Returns ``{feature: [quantile, ...]}``.
+    """
+    vals = long_values.filter(F.col("v").isNotNull())
+    delta = 2.0 / accuracy
+    lows = [max(0.0, p - delta) for p in probs]
+    highs = [min(1.0, p + delta) for p in probs]
+    stats = vals.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", lows, accuracy).alias("lo"),
+        F.percentile_approx("v", highs, accuracy).alias("hi"),
+    ).collect()
+    bounds = {}
+    for r in stats:
+        small = r.n < 2 * accuracy
+        bounds[r.feature] = (r.n, [None if small else x for x in r.lo], [None if small else x for x in r.hi])
+    if not bounds:
+        return {}
+    conds_below, brackets = [], []
+    for q in range(len(probs)):
+        lo_case = F.lit(None).cast("double")
+        hi_case = F.lit(None).cast("double")
+        for f, (_, lo, hi) in bounds.items():
+            lo_case = F.when(F.col("feature") == f, F.lit(lo[q]).cast("double")).otherwise(lo_case)
+            hi_case = F.when(F.col("feature") == f, F.lit(hi[q]).cast("double")).otherwise(hi_case)
+        below = lo_case.isNotNull() & (F.col("v") < lo_case)
+        inside = (lo_case.isNull() | (F.col("v") >= lo_case)) & (hi_case.isNull() | (F.col("v") <= hi_case))
+        conds_below.append(F.count_if(below).alias(f"below{q}"))
+        brackets.append(F.when(inside, F.lit(q)))
+    below_rows = {r.feature: r for r in vals.groupBy("feature").agg(*conds_below).collect()}
+    grouped = vals.select("feature", "v", F.explode(F.filter(F.array(*brackets), lambda q: q.isNotNull())).alias("q")) \
+        .groupBy("feature", "q", "v").agg(F.count(F.lit(1)).alias("c")).collect()
+    per: dict = {}
+    for r in grouped:
+        per.setdefault((r.feature, r.q), []).append((r.v, r.c))
+    out = {}
+    for f, (n, _, _) in bounds.items():
+        res = []
+        for q, p in enumerate(probs):
+            h = (n - 1) * p
+            k_lo, k_hi = math.floor(h), math.ceil(h)
+            cum = below_rows[f][f"below{q}"]
+            v_lo = v_hi = None
+            for v, c in sorted(per.get((f, q), [])):
+                if v_lo is None and k_lo < cum + c:
+                    v_lo = v
+                if k_hi < cum + c:
+                    v_hi = v
+                    break
+                cum += c
+            res.append(v_lo + (h - k_lo) * (v_hi - v_lo))
+        out[f] = res
+    return out
+
+
 def describe_features(frame: DataFrame, features: list[str]) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of each feature."""
     aggs = []
@@ -105,19 +166,19 @@ def describe_features(frame: DataFrame, features: list[str]) -> DataFrame:
         aggs += [
             F.count(v).alias(f"n_{c}"), F.avg(v).alias(f"mean_{c}"), F.stddev_samp(v).alias(f"std_{c}"),
             F.min(v).alias(f"min_{c}"), F.max(v).alias(f"max_{c}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q_{c}"),
         ]
-    one = frame.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("feature"), F.col(f"n_{c}").alias("count"), F.col(f"mean_{c}").alias("mean"),
-            F.when(F.col(f"n_{c}") >= 2, F.col(f"std_{c}")).alias("std"), F.col(f"min_{c}").alias("min"),
-            F.col(f"q_{c}")[0].alias("q25"), F.col(f"q_{c}")[1].alias("q50"), F.col(f"q_{c}")[2].alias("q75"),
-            F.col(f"max_{c}").alias("max"),
-        )
-        for c in features
-    ])
-    return one.select(F.inline(rows))
+    row = frame.agg(*aggs).first()
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in features])
+    quart = exact_quantiles(frame.select(F.inline(cells)), [0.25, 0.5, 0.75])
+    rows = []
+    for c in features:
+        n = row[f"n_{c}"]
+        q = quart.get(c, [None, None, None])
+        rows.append((c, n, row[f"mean_{c}"], row[f"std_{c}"] if n >= 2 else None, row[f"min_{c}"],
+                     q[0], q[1], q[2], row[f"max_{c}"]))
+    return frame.sparkSession.createDataFrame(
+        rows, "feature STRING, count BIGINT, mean DOUBLE, std DOUBLE, min DOUBLE, q25 DOUBLE, q50 DOUBLE, "
+              "q75 DOUBLE, max DOUBLE")
 
 
 def correlation_matrix(frame: DataFrame, features: list[str]) -> DataFrame:

@@ -35,3 +35,22 @@ def test_job_matches_reference_sql(spark, name, scale):
     job, tables = JOBS[name]
     base = sf_dir(scale)
     assert_same_rows(job(spark, base), reference_sql(name), base, tables, digits=7)
+
+
+def test_exact_quantiles_with_many_duplicates(spark):
+    import numpy as np
+
+    from logsignal.operators.profile import exact_quantiles
+
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([np.zeros(30000), rng.normal(5, 2, 20000), [7.5] * 3000])
+    df = spark.createDataFrame([("f", float(v)) for v in vals], "feature string, v double")
+    got = exact_quantiles(df, [0.25, 0.5, 0.75, 0.9], accuracy=1000)["f"]
+    srt = np.sort(vals)
+
+    def ref(p):
+        h = (len(srt) - 1) * p
+        lo, hi = int(np.floor(h)), int(np.ceil(h))
+        return srt[lo] + (h - lo) * (srt[hi] - srt[lo])
+
+    assert got == pytest.approx([ref(p) for p in (0.25, 0.5, 0.75, 0.9)], abs=1e-12)

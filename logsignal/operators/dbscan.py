@@ -104,13 +104,20 @@ def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str =
     gap_x = F.greatest(F.col("bx0") - F.col("x1"), F.col("x0") - F.col("bx1"), F.lit(0.0))
     gap_y = F.greatest(F.col("by0") - F.col("y1"), F.col("y0") - F.col("by1"), F.lit(0.0))
     pairs = pairs.filter((F.col("comp") < F.col("ncomp")) & (gap_x * gap_x + gap_y * gap_y <= F.lit(eps2)))
-    pairs = pairs.select("cell", "ncell", "comp", "ncomp", "bx0", "bx1", "by0", "by1")
+    pairs = pairs.select("cell", "ncell", "comp", "ncomp", "x0", "x1", "y0", "y1", "bx0", "bx1", "by0", "by1")
     mine = core.select("cell", "x", "y")
     theirs = core.select(F.col("cell").alias("ncell"), F.col("x").alias("qx"), F.col("y").alias("qy"))
-    dx = F.greatest(F.col("bx0") - F.col("x"), F.col("x") - F.col("bx1"), F.lit(0.0))
-    dy = F.greatest(F.col("by0") - F.col("y"), F.col("y") - F.col("by1"), F.lit(0.0))
-    near_box = pairs.join(mine, "cell").filter(dx * dx + dy * dy <= F.lit(eps2))
-    linked = near_box.join(theirs, "ncell").filter(close).select(
+
+    def box_gap2(px: str, py: str, x0: str, x1: str, y0: str, y1: str) -> Column:
+        gx = F.greatest(F.col(x0) - F.col(px), F.col(px) - F.col(x1), F.lit(0.0))
+        gy = F.greatest(F.col(y0) - F.col(py), F.col(py) - F.col(y1), F.lit(0.0))
+        return gx * gx + gy * gy
+
+    # Keep only the points of each cell that lie within eps of the other cell's box.
+    near_a = pairs.join(mine, "cell").filter(box_gap2("x", "y", "bx0", "bx1", "by0", "by1") <= F.lit(eps2))
+    near_b = pairs.select("cell", "ncell", "x0", "x1", "y0", "y1").join(theirs, "ncell").filter(
+        box_gap2("qx", "qy", "x0", "x1", "y0", "y1") <= F.lit(eps2)).select("cell", "ncell", "qx", "qy")
+    linked = near_a.join(near_b, ["cell", "ncell"]).filter(close).select(
         F.col("comp").alias("src"), F.col("ncomp").alias("dst")).distinct()
     linked = cut_lineage(linked)
     if linked.limit(1).count() == 0:

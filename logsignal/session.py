@@ -25,7 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(for example an object-store or HDFS folder) before running jobs"
             )
         root = tempfile.mkdtemp(prefix="logsignal-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            # Some sessions refuse runtime changes to core settings; the
+            # context's checkpoint folder set below is then the record.
+            pass
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

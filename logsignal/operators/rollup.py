@@ -276,3 +276,15 @@ def gap_free_series(intervals: DataFrame, interval_seconds: int) -> DataFrame:
         "service",
         *[F.when(first, F.col(c)).otherwise(F.lit(0).cast("long")).alias(c) for c in COUNTERS],
     )
+
+
+def select_entity_field(long_table: DataFrame, entity_type: str = "service", field_name: str = "query"
+                        ) -> DataFrame:
+    """Rows of one entity type and field from the long table, without those two key columns."""
+    return long_table.filter((F.col("entity_type") == entity_type) & (F.col("field_name") == field_name)).drop(
+        "entity_type", "field_name")
+
+
+def drop_interval_key(long_table: DataFrame) -> DataFrame:
+    """The long table keyed by entity and field only: the interval column dropped, repeats kept."""
+    return long_table.drop("seconds")

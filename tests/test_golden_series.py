@@ -94,3 +94,13 @@ def test_silent_interval_is_not_zero(spark):
     r = rollup.service_stats(spark.createDataFrame(rows, ENTRY_SCHEMA), 2, 5).first()
     assert (r.query_sum, r.query_per_interval) == (6, 1.2)
     assert r.query_dev == pytest.approx(1 / 3)
+
+
+def test_select_entity_field_and_drop_interval(entries):
+    long_table = rollup.entity_interval_long(rollup.entity_intervals(entries, 1))
+    checks = rollup.select_entity_field(long_table, "service", "check")
+    assert checks.columns == ["seconds", "entity_name", "field_value"]
+    assert sorted(r.field_value for r in checks.filter("entity_name = 'svc-a'").collect()) == sorted(
+        SERIES["svc-a"]["check"])
+    series = rollup.drop_interval_key(long_table)
+    assert "seconds" not in series.columns and series.count() == long_table.count()

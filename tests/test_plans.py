@@ -29,3 +29,11 @@ def test_entity_intervals_use_one_shuffle(spark):
     plan = _plan(rollup.entity_intervals(entries))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert len(re.findall(r"FileScan parquet", plan)) == 1
+
+
+def test_json_lines_are_parsed_once(spark):
+    from logsignal.sources.json_logs import parse_json_lines
+
+    lines = spark.read.parquet(f"{sf_dir('sf0.01')}/log_lines.parquet").select("line_id", "line")
+    plan = parse_json_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -7,9 +7,11 @@ executor). Only a local session without that setting gets a private folder.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,39 +53,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-_SHIPPED: set[str] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per SparkContext).
+    """Let Python workers run this package's functions without installing it there.
 
-    Operators that run Python on executors (pandas UDFs) call this first. On a
-    local session the package is zipped into the checkpoint folder and added
-    with ``addPyFile``; a cluster deployment ships it with ``--py-files``.
+    Operators that run Python on executors (pandas UDFs, Arrow batches) call
+    this first: functions of the package are then sent with their code instead
+    of by name, so no files have to reach the workers.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    if "://" in target and not target.startswith("file:"):
-        _SHIPPED.add(key)
-        return
-    local_target = target.removeprefix("file:")
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "logsignal.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.join("logsignal", os.path.relpath(full, pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:

@@ -134,6 +134,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     made: list[str] = []
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table and read it back."""
         made.append(scratch_path(spark, name))
         rows.write.parquet(made[-1])
         # Shuffle files of the finished step are deleted once the driver has collected its garbage.
@@ -151,10 +152,11 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     found = stored(docs.mapInArrow(find, "anchor long, segment long, id long, at int, shape int"), "segments")
     often = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("differ"))
-    shared = stored(found.join(often.filter("n > 1").drop("n"), "anchor"), "shared-segments")
-    remove_scratch(spark, made[0])
-    first = shared.groupBy("anchor", "segment").agg(
-        F.min(F.struct("id", "at", "shape")).alias("first"), F.bool_or("differ").alias("differ"))
+    # Both sides of the joins are stored tables, so Spark can split the rows of a hot anchor over tasks.
+    often = stored(often.filter("n > 1").drop("n"), "repeated-anchors")
+    shared = stored(found.join(often, "anchor"), "shared-segments")
+    first = stored(shared.groupBy("anchor", "segment").agg(
+        F.min(F.struct("id", "at", "shape")).alias("first"), F.bool_or("differ").alias("differ")), "first-segments")
     end = F.col("at") + F.shiftright("shape", 8) + F.lit(window - 1)
     copies = shared.drop("differ").join(first.drop("differ"), ["anchor", "segment"]).filter(
         "id <> first.id or at <> first.at").select("id", F.col("at").alias("begin"), end.alias("end"))
@@ -217,7 +219,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     hashed_out = windows.join(earliest.filter("n > 1"), ["hash", "anchor"]).filter(
         "id <> first.id or begin <> first.begin").select("id", "begin", (F.col("begin") + F.lit(window)).alias("end"))
     result = stored(copies.unionByName(sorted_out).unionByName(hashed_out), "repeated-spans")
-    for path in made[1:-1]:
+    for path in made[:-1]:
         remove_scratch(spark, path)
     return result
 

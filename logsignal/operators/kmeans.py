@@ -223,7 +223,7 @@ def fit_minibatch_kmeans(points: DataFrame, k: int = 4, batch_size: int = 30, n_
         if n == 0:
             raise ValueError("no points to cluster")
         init_size = init_size or max(3 * batch_size, 3 * k)
-        sample = [(r.x, r.y) for r in pts.orderBy(F.rand(seed)).limit(init_size).collect()]
+        sample = [(r.x, r.y) for r in pts.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(init_size).collect()]
         rng = random.Random(seed)
         centres = [_kmeanspp(sample, k, rng) for _ in range(n_init)]
         counts = [[0] * k for _ in range(n_init)]

@@ -6,7 +6,8 @@ State lives under one folder on shared storage:
 * ``files/run=<id>``: the source files that run took, written after its deltas,
   so a run counts only once both exist (a crashed run is ignored and its
   files are taken again);
-* ``current``: the merged table, rewritten at the end of every run.
+* ``current/run=<id>``: the merged table as of that run. Each run writes its own, so
+  tables that earlier runs returned stay readable.
 
 A run takes only source files absent from ``files`` (an anti join), so a rerun
 over processed files changes nothing. The merged table is the sum of the
@@ -78,5 +79,6 @@ def run_once(lines: DataFrame, state_dir: str, interval_seconds: int = 300, run_
     if merged is None:
         return spark.createDataFrame([], "seconds BIGINT, service STRING, query BIGINT, check_error BIGINT, "
                                          "quota_error BIGINT, status_error BIGINT")
-    merged.write.mode("overwrite").parquet(f"{state_dir}/current")
-    return spark.read.parquet(f"{state_dir}/current")
+    current = f"{state_dir}/current/run={uuid.uuid4().hex}"
+    merged.write.parquet(current)
+    return spark.read.parquet(current)

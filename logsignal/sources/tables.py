@@ -23,11 +23,12 @@ def scan_log_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Every line of the text files matching a glob, with its file and a line id.
 
     ``line_id`` is unique and stable for a fixed set of files; ``line_no`` is
-    not derived here because Spark splits large files between tasks.
+    null because Spark splits large files between tasks.
     """
     df = spark.read.text(pattern).withColumnRenamed("value", "line")
     return df.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.input_file_name().alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"),
         "line",
     )

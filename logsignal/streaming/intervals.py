@@ -38,7 +38,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, interval_seco
             .options(**opts).partitionBy("batch").parquet(f"{state_dir}/quarantine")
         good = entry_counters(parsed.filter(F.col("reason").isNull()), interval_seconds, keep=("arrived_at",))
         deadline = F.col("seconds") + F.lit(interval_seconds + lateness_seconds)
-        on_time = F.unix_seconds(F.col("arrived_at")) <= deadline
+        on_time = F.unix_micros(F.col("arrived_at")) <= deadline * 1_000_000
         flagged = good.withColumn("late", ~on_time)
         late = flagged.agg(F.count_if(F.col("late")).alias("late_entries"),
                            F.count_if(~F.col("late")).alias("counted_entries"))

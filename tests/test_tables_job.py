@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from logsignal.operators import rollup
 from logsignal.plans import exports, tables_job
+from logsignal.plans.incremental import run_once
+from logsignal.plans.tables_job import OutputTables, lines_to_tables
 from logsignal.session import scratch_path
 from logsignal.sources.json_logs import ingest_json_logs
+from logsignal.sources.tables import scan_log_lines
 from logsignal.sources.text_logs import ingest_text_logs
 from tests.conftest import normalized_rows, sf_dir
 
@@ -100,3 +103,15 @@ def test_append_keyed_metric_appends(spark):
     stored = spark.read.parquet(target)
     assert stored.columns == ["destination", "aggResponseTime"]
     assert stored.count() == 2 * n > 0
+
+
+def test_log_files_on_disk_to_tables(spark, tmp_path):
+    """A glob of text files runs through the batch job and the incremental job."""
+    lines = ['{"time_usec": %d, "proto_content": {"service_name": "s%d", "operations": [{}]}}' % (10**12 + i, i % 2) for i in range(6)]
+    for i in range(2):  # made-up log files, one with a broken line
+        (tmp_path / f"part{i}.json").write_text("\n".join(lines[3 * i:3 * i + 3] + ["{broken"] * i))
+    found = scan_log_lines(spark, str(tmp_path / "*.json"))
+    out = OutputTables.under(scratch_path(spark, "from-files"))
+    assert {r.service: r.query_sum for r in lines_to_tables(found, out).collect()} == {"s0": 3, "s1": 3}
+    merged = run_once(found, scratch_path(spark, "incremental-files"))
+    assert {r.service: r["query"] for r in merged.collect()} == {"s0": 3, "s1": 3}

@@ -11,7 +11,9 @@ its count, a frequent pair the difference to its backoff, and each word a
 constant. Scoring is then one join of the documents' exploded n-grams with a
 table of terms, both partitioned by the hashed n-gram, and one sum per document.
 The most frequent n-grams (``broadcast_grams`` at most) are looked up in the tasks
-that read the texts: they are most of the rows and all of the hot keys.
+that read the texts: they are most of the rows and all of the hot keys. The same
+tasks hold a bitmap of fixed size with the places of the other n-grams that have
+a term, and leave out of the join those that surely have none.
 
 Words are compared as written and hashed to 31 bits; the counts of words that
 collide are merged. Edge cases: a text without words, or a null text, has no
@@ -31,6 +33,7 @@ from logsignal.session import remove_scratch, scratch_path, ship_package
 
 BACKOFF = 0.4
 WORD_BITS = 31
+PLACE_BITS = 27  # the bitmap of n-grams with a term has 2^27 bits, 16 MB
 
 
 def grams_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,6 +92,21 @@ def frequent_terms(terms: DataFrame, limit: int) -> tuple[int, np.ndarray, np.nd
     return least, gram[order], term[order]
 
 
+def places_of(terms: DataFrame) -> np.ndarray:
+    """A bitmap of the hashed places of the n-grams in ``terms``, as 64-bit words."""
+    place = F.col("gram").bitwiseXOR(F.shiftright("gram", 36)).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    found = terms.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    table, bitmap = found.toArrow(), np.zeros(1 << PLACE_BITS - 6, dtype=np.int64)
+    bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    return bitmap
+
+
+def may_have_term(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    place = (grams ^ (grams >> 36)) & ((1 << PLACE_BITS) - 1)
+    return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
+
+
 def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_count: int = 2,
                     broadcast_grams: int = 500_000) -> DataFrame:
     """``(<id_col>, n_words, log_score, mean_log_score)`` of every document."""
@@ -103,6 +121,8 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     remove_scratch(spark, counts_path)
     terms = spark.read.parquet(terms_path)
     least, known, known_terms = frequent_terms(terms, broadcast_grams)
+    rare = terms.filter(F.col("n") < least).select("gram", "term")
+    bitmap = places_of(rare)
     constant = float(np.log(BACKOFF / corpus_words))
 
     def explode(batches):
@@ -116,7 +136,8 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
                     place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                     hit = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
                     score = score + (per_row(np.where(hit, known_terms[place], 0.0), before) if len(known) else 0.0)
-                    left = ~hit & (keys != 0)
+                    left = np.flatnonzero(~hit & (keys != 0))
+                    left = left[may_have_term(bitmap, keys[left])]
                     rest.append((rows[left], keys[left]))
                 row, gram = (np.concatenate(x) for x in zip(*rest, strict=True))
                 ids = batch.column(0)
@@ -130,7 +151,6 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     rows = documents.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_col)
     grams = rows.mapInArrow(explode, "id long, gram long, score double, words long")
-    rare = terms.filter(F.col("n") < least).select("gram", "term")
     scored = grams.join(rare, "gram", "left").groupBy("id").agg(
         F.sum("words").alias("n_words"), F.sum(F.coalesce("score", "term")).alias("log_score"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",

@@ -7,6 +7,7 @@ executor). Only a local session without that setting gets a private folder.
 
 from __future__ import annotations
 
+import gc
 import sys
 import tempfile
 import uuid
@@ -63,6 +64,16 @@ def ship_package(spark: SparkSession) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of queries that nothing refers to any more.
+
+    Spark does so when the driver collects its garbage, which a driver with little
+    to do may put off for long. Jobs of several large steps call this in between.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Delete a scratch table this run created with :func:`scratch_path` (nothing else)."""
     root = checkpoint_root(spark)

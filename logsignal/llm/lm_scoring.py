@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.llm.text import TextBlock, per_row, text_blocks
-from logsignal.session import remove_scratch, scratch_path, ship_package
+from logsignal.session import free_finished_shuffles, remove_scratch, scratch_path, ship_package
 
 BACKOFF = 0.4
 WORD_BITS = 31
@@ -114,7 +114,7 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     counts_path, terms_path = scratch_path(spark, "gram-counts"), scratch_path(spark, "gram-terms")
     # Pairs under the least count never score, so only their words are kept.
     gram_counts(documents, text_col).filter((F.col("gram") < 1 << 32) | (F.col("n") >= min_count)).write.parquet(counts_path)
-    spark.sparkContext._jvm.System.gc()  # lets Spark delete the finished step's shuffle files
+    free_finished_shuffles(spark)
     counts = spark.read.parquet(counts_path)
     corpus_words = counts.filter(F.col("gram") < 1 << 32).agg(F.sum("n")).first()[0] or 1
     gram_terms(counts, corpus_words, min_count).write.parquet(terms_path)
@@ -123,6 +123,7 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     least, known, known_terms = frequent_terms(terms, broadcast_grams)
     rare = terms.filter(F.col("n") < least).select("gram", "term")
     bitmap = places_of(rare)
+    free_finished_shuffles(spark)
     constant = float(np.log(BACKOFF / corpus_words))
 
     def explode(batches):

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.llm.text import BASE_INVERSE, TextBlock, mixed, powers, text_blocks
-from logsignal.session import remove_scratch, scratch_path, ship_package
+from logsignal.session import free_finished_shuffles, remove_scratch, scratch_path, ship_package
 
 GRAM = 16
 LOW_HALF = np.uint64(0xFFFFFFFF)
@@ -137,8 +137,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         """Write an intermediate table and read it back."""
         made.append(scratch_path(spark, name))
         rows.write.parquet(made[-1])
-        # Shuffle files of the finished step are deleted once the driver has collected its garbage.
-        spark.sparkContext._jvm.System.gc()
+        free_finished_shuffles(spark)
         return spark.read.parquet(made[-1])
 
     def find(batches):

@@ -47,10 +47,9 @@ def source_rates(documents: DataFrame, source_col: str = "source", weights: dict
         weight = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]),
                                          F.col("source")), F.lit(0.0)).cast("double") if weights else F.lit(0.0)
     sizes = sizes.withColumn("weight", weight)
-    total = sizes.agg(F.sum("weight").alias("all_weights"), F.sum("rows").alias("all_rows"))
-    wanted = F.col("all_rows") if target_rows is None else F.lit(target_rows)
-    share = F.when(F.col("all_weights") > 0, F.col("weight") / F.col("all_weights")).otherwise(0.0)
-    return sizes.join(F.broadcast(total)).select("source", "rows", (share * wanted / F.col("rows")).alias("rate"))
+    all_weights, all_rows = sizes.agg(F.sum("weight"), F.sum("rows")).first()
+    wanted = (all_rows or 0) if target_rows is None else target_rows
+    return sizes.select("source", "rows", (F.col("weight") * F.lit(float(wanted / (all_weights or 1))) / F.col("rows")).alias("rate"))
 
 
 def mix_sources(documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", seed: int = 7,

@@ -78,43 +78,42 @@ def adjusted_rand(table: DataFrame) -> float:
     return (float(index) - expected) / (maximum - expected)
 
 
-def _emi_terms(m: pd.Series, a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
-    lg = np.frompyfunc(math.lgamma, 1, 1)
+COUNTS_AT_ONCE = 1 << 16
 
-    def g(v):
-        return lg(v.astype(float) + 1.0).astype(float)
 
-    log_p = (g(a) + g(b) + g(n - a) + g(n - b) - g(n) - g(m) - g(a - m) - g(b - m) - g(n - a - b + m))
-    mm = m.astype(float)
-    term = (mm / n) * np.log(n * mm / (a.astype(float) * b.astype(float))) * np.exp(log_p)
-    return pd.Series(term, dtype=float)
-
-
-def expected_mutual_info(table: DataFrame, max_labels: int = 10000) -> float:
+def expected_mutual_info(table: DataFrame) -> float:
     """EMI under the hypergeometric model, summed over all label pairs and feasible cell counts.
 
-    The labeling with fewer labels has its marginals brought to the Spark
-    driver (checked against ``max_labels``); the other stays a DataFrame and
-    the cell counts m are generated with ``sequence`` and summed on executors.
+    A term depends on the two labels' sizes alone, so labels of equal size are
+    taken together; n points have fewer than sqrt(2 n) different sizes. The sizes
+    of one labeling go to the tasks, and the cell counts of large labels of the
+    other are split over rows of ``COUNTS_AT_ONCE`` counts.
     """
-    spark = table.sparkSession
-    ship_package(spark)
-    n = table.agg(F.sum("n")).first()[0]
-    a = table.groupBy("u").agg(F.sum("n").alias("a"))
-    b = table.groupBy("k").agg(F.sum("n").alias("b"))
-    small, large, sc, lc = (a, b, "a", "b") if a.count() <= b.count() else (b, a, "b", "a")
-    margins = [r[sc] for r in small.limit(max_labels + 1).collect()]
-    if len(margins) > max_labels:
-        raise ValueError("too many labels on both sides for the expected mutual information")
-    pairs = None
-    for v in margins:
-        part = large.select(F.lit(v).cast("long").alias("x"), F.col(lc).cast("long").alias("y"))
-        pairs = part if pairs is None else pairs.unionByName(part)
-    lo = F.greatest(F.lit(1), F.col("x") + F.col("y") - F.lit(n))
-    hi = F.least(F.col("x"), F.col("y"))
-    cells = pairs.filter(hi >= lo).select("x", "y", F.explode(F.sequence(lo, hi)).alias("m"))
-    term = F.pandas_udf(_emi_terms, "double")
-    return float(cells.agg(F.sum(term(F.col("m"), F.col("x"), F.col("y"), F.lit(n).cast("long")))).first()[0] or 0.0)
+    ship_package(table.sparkSession)
+    n = int(table.agg(F.sum("n")).first()[0])
+
+    def sizes(label: str) -> DataFrame:
+        return table.groupBy(label).agg(F.sum("n").alias("size")).groupBy("size").agg(F.count(F.lit(1)).alias("labels"))
+
+    others = [(int(r["size"]), int(r["labels"])) for r in sizes("k").collect()]
+
+    def log_factorial(v) -> np.ndarray:
+        return np.array([math.lgamma(x + 1.0) for x in np.atleast_1d(v).tolist()])
+
+    def add_up(batches):
+        for pdf in batches:
+            total = 0.0
+            for a, labels, part in pdf.itertuples(index=False):
+                for b, other_labels in others:
+                    m = np.arange(max(1, a + b - n, part * COUNTS_AT_ONCE), min(a, b, (part + 1) * COUNTS_AT_ONCE - 1) + 1)
+                    if len(m):
+                        fixed = log_factorial([a, b, n - a, n - b]).sum() - math.lgamma(n + 1.0)
+                        log_p = fixed - sum(log_factorial(v) for v in (m, a - m, b - m, n - a - b + m))
+                        total += labels * other_labels * float((m / n * np.log(n * m / (float(a) * b)) * np.exp(log_p)).sum())
+            yield pd.DataFrame({"total": [total]})
+
+    parts = sizes("u").select("size", "labels", F.explode(F.sequence(F.lit(0), F.expr(f"size div {COUNTS_AT_ONCE}"))).alias("part"))
+    return float(parts.mapInPandas(add_up, "total double").agg(F.sum("total")).first()[0] or 0.0)
 
 
 def adjusted_mutual_info(table: DataFrame) -> float:
@@ -129,72 +128,76 @@ def adjusted_mutual_info(table: DataFrame) -> float:
     return (t["mi"] - emi) / denominator
 
 
-def _distance_sums(points: DataFrame, queries: pd.DataFrame, chunk: int = 512) -> DataFrame:
-    """For each query point and cluster: sum over all points of that cluster of w * distance.
+POINTS_AT_ONCE = 4096
 
-    ``queries`` (qid, x, y) is small and shipped to every task; the points are
-    scanned where they are stored and partial sums are added by Spark.
-    """
-    qid = queries["qid"].to_numpy()
-    qx = queries["x"].to_numpy(dtype=float)
-    qy = queries["y"].to_numpy(dtype=float)
 
-    def partial(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            px, py = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
-            w, cl = pdf["w"].to_numpy(float), pdf["cluster"].to_numpy()
-            labels, inv = np.unique(cl, return_inverse=True)
-            onehot = np.zeros((len(cl), len(labels)))
-            onehot[np.arange(len(cl)), inv] = w
-            for s in range(0, len(qid), chunk):
-                d = np.sqrt((qx[s:s + chunk, None] - px[None, :]) ** 2 + (qy[s:s + chunk, None] - py[None, :]) ** 2)
-                sums = d @ onehot
-                rows_q = np.repeat(qid[s:s + chunk], len(labels))
-                rows_c = np.tile(labels, len(qid[s:s + chunk]))
-                yield pd.DataFrame({"qid": rows_q, "cluster": rows_c, "sd": sums.ravel()})
-
-    out = points.mapInPandas(partial, "qid LONG, cluster INT, sd DOUBLE")
-    return out.groupBy("qid", "cluster").agg(F.sum("sd").alias("sd"))
-
-
-def silhouette(labelled: DataFrame, sample_size: int | None = None, max_exact: int = 50000, seed: int = 0
-               ) -> tuple[float | None, int]:
+def _distance_sums(points: DataFrame, n_points: int, queries: DataFrame, n_queries: int) -> DataFrame:
+    """``(qid, own, weight, cluster, sd)``: per query point and cluster, the sum of distances to the cluster's points.
+
+    Both sides are cut into blocks and every pair of blocks is one group, so a
+    task holds two blocks whatever the number of points.
+    """
+    blocks, query_blocks = (max(1, -(-n // POINTS_AT_ONCE)) for n in (n_points, n_queries))
+
+    def dealt(rows: DataFrame, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("x", "y", "cluster"), F.lit(n_own)).cast("int").alias(own)
+        # New names for the columns keep the two sides apart where both come from one table.
+        return rows.select(*[F.col(c).alias(c) for c in rows.columns], block, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    def sums(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        names = ["qid", "own", "weight", "cluster", "sd"]
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=names)
+        labels, place = np.unique(right["cluster"].to_numpy(), return_inverse=True)
+        weights = np.zeros((len(right), len(labels)))
+        weights[np.arange(len(right)), place] = right["w"]
+        parts = []
+        for s in range(0, len(left), 512):
+            q = left.iloc[s:s + 512]
+            d = np.hypot(*(q[c].to_numpy()[:, None] - right[c].to_numpy()[None, :] for c in ("x", "y")))
+            parts.append(d @ weights)
+        found = {c: np.repeat(left[o].to_numpy(), len(labels)) for c, o in (("qid", "qid"), ("own", "cluster"), ("weight", "w"))}
+        return pd.DataFrame(found | {"cluster": np.tile(labels, len(left)), "sd": np.concatenate(parts).ravel()})[names]
+
+    left = dealt(queries, "a", "b", query_blocks, blocks).groupBy("a", "b")
+    pairs = left.cogroup(dealt(points, "b", "a", blocks, query_blocks).groupBy("a", "b"))
+    out = pairs.applyInPandas(sums, "qid LONG, own INT, weight LONG, cluster INT, sd DOUBLE")
+    return out.groupBy("qid", "own", "weight", "cluster").agg(F.sum("sd").alias("sd"))
+
+
+def silhouette(labelled: DataFrame, sample_size: int | None = None, seed: int = 0) -> tuple[float | None, int]:
     """Mean silhouette (Euclidean) of ``(x, y, cluster)`` rows, and the number of points used.
 
-    Exact when ``sample_size`` is None: every distinct point is a query (at
-    most ``max_exact`` of them). Otherwise a hash sample of distinct points is
-    scored against all points, which keeps the work linear in the points.
-    NULL when there are fewer than two labels or as many labels as points.
+    Exact when ``sample_size`` is None: every point against all points. Otherwise
+    a hash sample of about ``sample_size`` rows is scored against all points, which
+    keeps the work linear in the points. NULL when there are fewer than two labels or as many
+    labels as points.
     """
-    spark = labelled.sparkSession
-    ship_package(spark)
-    pts = labelled.filter(is_finite(F.col("x")) & is_finite(F.col("y"))).groupBy("x", "y", "cluster").agg(
-        F.count(F.lit(1)).alias("w")).cache()
-    sizes = {r.cluster: r.m for r in pts.groupBy("cluster").agg(F.sum("w").alias("m")).collect()}
-    n = sum(sizes.values())
-    if len(sizes) < 2 or len(sizes) == n:
-        return None, 0
-    ordered = pts.withColumn("h", F.xxhash64("x", "y", "cluster", F.lit(seed)))
-    limit = max_exact if sample_size is None else sample_size
-    q = ordered.orderBy("h").limit(limit + 1).toPandas()
-    if sample_size is None and len(q) > max_exact:
-        raise ValueError("too many distinct points for the exact silhouette; use a sample")
-    q = q.iloc[:limit].reset_index(drop=True)
-    q["qid"] = np.arange(len(q))
-    sums = _distance_sums(pts, q[["qid", "x", "y"]])
-    size_df = spark.createDataFrame([(int(c), int(m)) for c, m in sizes.items()], "cluster INT, m LONG")
-    query_df = spark.createDataFrame([(int(a), int(b), int(c)) for a, b, c in zip(q["qid"], q["cluster"], q["w"])],
-                                     "qid LONG, own INT, w LONG")
-    per = sums.join(F.broadcast(size_df), "cluster").join(query_df, "qid")
-    own_size = F.max(F.when(F.col("cluster") == F.col("own"), F.col("m")))
-    scored = per.groupBy("qid", "w").agg(
-        F.sum(F.when(F.col("cluster") == F.col("own"), F.col("sd"))).alias("sd_own"), own_size.alias("m_own"),
-        F.min(F.when(F.col("cluster") != F.col("own"), F.col("sd") / F.col("m"))).alias("b"))
-    a = F.coalesce(F.col("sd_own"), F.lit(0.0)) / (F.col("m_own") - 1)
-    big = F.greatest(a, F.col("b"))
-    s_i = F.when((F.col("m_own") <= 1) | (big == 0), F.lit(0.0)).otherwise((F.col("b") - a) / big)
-    row = scored.agg(F.sum(F.col("w") * s_i).alias("s"), F.sum("w").alias("used")).first()
-    pts.unpersist()
-    return float(row.s) / int(row.used), int(row.used)
+    ship_package(labelled.sparkSession)
+    rows = labelled.filter(is_finite(F.col("x")) & is_finite(F.col("y"))).withColumn("cluster", F.col("cluster").cast("int"))
+
+    points = rows.groupBy("x", "y", "cluster").agg(F.count(F.lit(1)).alias("w")).cache()
+    try:
+        sizes = points.groupBy("cluster").agg(F.sum("w").alias("m"), F.count(F.lit(1)).alias("distinct")).cache()
+        totals = sizes.agg(F.count(F.lit(1)), F.sum("m"), F.sum("distinct")).first()
+        labels, n, distinct = (int(v or 0) for v in totals)
+        if labels < 2 or labels == n:
+            return None, 0
+        chosen = points
+        if sample_size is not None and sample_size < n:
+            # A place that many rows share is drawn as often as its rows are.
+            drawn = F.pmod(F.xxhash64("x", "y", "cluster", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+            chosen = points.withColumn("w", F.floor(F.col("w") * F.lit(sample_size / n) + drawn)).filter("w > 0")
+        queries = chosen.withColumn("qid", F.xxhash64("x", "y", "cluster"))
+        per = _distance_sums(points, distinct, queries, min(distinct, sample_size or distinct)).join(sizes, "cluster")
+        own = F.col("cluster") == F.col("own")
+        scored = per.groupBy("qid", "weight").agg(
+            F.sum(F.when(own, F.col("sd"))).alias("sd_own"), F.max(F.when(own, F.col("m"))).alias("m_own"),
+            F.min(F.when(~own, F.col("sd") / F.col("m"))).alias("b"))
+        a = F.when(F.col("m_own") > 1, F.col("sd_own") / (F.col("m_own") - 1))
+        big = F.greatest(a, F.col("b"))
+        s_i = F.when((F.col("m_own") <= 1) | (big == 0), F.lit(0.0)).otherwise((F.col("b") - a) / big)
+        row = scored.agg(F.sum(F.col("weight") * s_i).alias("s"), F.sum("weight").alias("used")).first()
+        return float(row.s) / int(row.used), int(row.used)
+    finally:
+        points.unpersist()

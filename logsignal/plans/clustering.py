@@ -79,8 +79,12 @@ def silhouette_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return _one(spark, "silhouette", value)
 
 
-def silhouette_sampled(spark: SparkSession, base_dir: str, sample_size: int = 2000) -> DataFrame:
-    """Mean silhouette estimated from a hash sample of points scored against all points."""
+def silhouette_sampled(spark: SparkSession, base_dir: str, sample_size: int = 20_000) -> DataFrame:
+    """Mean silhouette estimated from a hash sample of points scored against all points.
+
+    A silhouette lies between -1 and 1, so 20,000 points keep the error under 0.02
+    in all but a few of a thousand samples.
+    """
     value, used = _score(spark, base_dir,
                          lambda lab: ev.silhouette(lab.withColumnRenamed("k", "cluster"), sample_size=sample_size))
     return spark.createDataFrame([(value, used)], "silhouette DOUBLE, n_used BIGINT")

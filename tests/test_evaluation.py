@@ -74,7 +74,7 @@ def test_label_scores_match_formulas(spark, u, k):
     assert got == pytest.approx(ref_scores(u, k), abs=1e-9)
 
 
-def test_silhouette_exact_and_sampled(spark):
+def test_silhouette_is_exact_in_blocks(spark, monkeypatch):
     rng = np.random.default_rng(3)
     xy = np.vstack([rng.normal(0, 0.5, (60, 2)), rng.normal(3, 0.5, (50, 2)), [[1.0, 1.0]] * 4])
     labels = [0] * 60 + [1] * 50 + [-1] * 4
@@ -83,8 +83,26 @@ def test_silhouette_exact_and_sampled(spark):
     exact, used = ev.silhouette(df)
     assert used == len(rows)
     assert exact == pytest.approx(ref_silhouette(xy, labels), abs=1e-9)
-    approx, used = ev.silhouette(df, sample_size=40)
-    assert used <= 44 and abs(approx - exact) < 0.15
+    monkeypatch.setattr(ev, "POINTS_AT_ONCE", 30)  # several blocks on both sides
+    assert ev.silhouette(df)[0] == pytest.approx(exact, abs=1e-9)
+
+
+def test_sampled_silhouette_with_places_that_many_points_share(spark):
+    rng = np.random.default_rng(6)
+    places = rng.normal(0, 1, (400, 2)) + np.repeat([[0, 0], [2.5, 0]], 200, axis=0)
+    rows = [(float(a), float(b), int(i >= 200)) for i, (a, b) in enumerate(places) for _ in range(1 + 3000 * (i % 40 == 0))]
+    df = spark.createDataFrame(rows, "x double, y double, cluster int")
+    exact, _ = ev.silhouette(df)
+    for seed in range(3):
+        approx, used = ev.silhouette(df, sample_size=20_000, seed=seed)
+        assert abs(approx - exact) < 0.02 and abs(used - 20_000) < 400
+
+
+def test_expected_mutual_info_of_large_labels(spark, monkeypatch):
+    table = spark.createDataFrame([(0, 0, 70), (0, 1, 30), (1, 0, 20), (1, 1, 50), (2, 2, 9)], "u int, k int, n long")
+    whole = ev.expected_mutual_info(table)
+    monkeypatch.setattr(ev, "COUNTS_AT_ONCE", 7)
+    assert ev.expected_mutual_info(table) == pytest.approx(whole, abs=1e-12)
 
 
 def test_stored_scores_are_consistent(spark):

@@ -128,7 +128,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
         .filter("_id is not null and label in (0, 1)")
         .orderBy(F.xxhash64("_id"), "_id", "label").limit(sample_rows)
     )
-    rows = picked.join(documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")), "_id")
+    # At most sample_rows ids: sent to the scan of the documents, so no text is shuffled to find them.
+    rows = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "_id")
 
     def features(batches):
         for batch in batches:

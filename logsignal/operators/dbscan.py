@@ -19,8 +19,10 @@ How the pair work is kept linear (Gan and Tao's grid idea):
   ring cells.
 * All core points of one cell are mutually within eps, so clusters are
   connected components over core cells. Certain adjacencies need no check;
-  ring cell pairs are checked point by point only when they are not already
-  in one component, after pruning by bounding boxes.
+  ring cell pairs are checked only when they are not already in one component.
+  The check compares bounding boxes and cuts the cells of undecided pairs into
+  ever smaller parts; only parts of at most ``SMALL_PART`` points are compared
+  point by point, so two full cells never meet.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ from logsignal.session import cut_lineage
 # Cell indexes are packed into one long: 31 bits per axis, so |index| < 2^30.
 _OFFSET = 1 << 30
 
+SMALL_PART = 64
+
 
 def _cell_id(cx: Column, cy: Column) -> Column:
     return (cx + F.lit(_OFFSET)) * F.lit(1 << 31) + (cy + F.lit(_OFFSET))
@@ -55,6 +59,55 @@ def _shifted(df: DataFrame, offsets: Column, keep: list[str]) -> DataFrame:
         *keep, "cx", "cy", _cell_id(F.col("cx") + F.col("o.dx"), F.col("cy") + F.col("o.dy")).alias("ncell"))
 
 
+def _linked_components(core: DataFrame, pairs: DataFrame, side: float, eps2: float) -> DataFrame:
+    """``(src, dst)``: the components in ``pairs`` of cells with two core points within eps of each other.
+
+    ``pairs`` has ``(cell, ncell, comp, ncomp)``. A part is a cell cut ``depth`` times
+    in half along both axes.
+    """
+    undecided = cut_lineage(pairs.select(
+        "comp", "ncomp", *[F.struct(F.col(c).alias("cell"), F.lit(0).cast("long").alias("px"), F.lit(0).cast("long").alias("py")).alias(p)
+                           for c, p in (("cell", "a"), ("ncell", "b"))]))
+    cells = undecided.select(F.explode(F.array("a.cell", "b.cell")).alias("cell")).distinct()
+    core = core.join(cells, "cell", "left_semi").select("cell", "cx", "cy", "x", "y")
+    found, depth = undecided.select(F.col("comp").alias("src"), F.col("ncomp").alias("dst")).limit(0), 0
+    while not undecided.isEmpty():
+        parts = 1 << depth
+
+        def place(value: str, cell: str, parts: int = parts) -> Column:
+            inside = F.floor((F.col(value) / F.lit(side) - F.col(cell)) * F.lit(float(parts)))
+            return F.greatest(F.lit(0), F.least(F.lit(parts - 1), inside)).cast("long")
+
+        placed = core.select("x", "y", F.struct("cell", place("x", "cx").alias("px"), place("y", "cy").alias("py")).alias("part"))
+        boxes = cut_lineage(placed.groupBy("part").agg(
+            F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.count("*").alias("n")))
+        a, b = (boxes.select(F.col("part").alias(p), F.struct("x0", "x1", "y0", "y1", "n").alias(f"box_{p}")) for p in "ab")
+        # The least and the largest distance that points of the two boxes can have.
+        gaps = [F.greatest(F.col(f"box_b.{v}0") - F.col(f"box_a.{v}1"), F.col(f"box_a.{v}0") - F.col(f"box_b.{v}1"), F.lit(0.0))
+                for v in "xy"]
+        spans = [F.greatest(F.col(f"box_b.{v}1") - F.col(f"box_a.{v}0"), F.col(f"box_a.{v}1") - F.col(f"box_b.{v}0")) for v in "xy"]
+        judged = cut_lineage(undecided.join(a, "a").join(b, "b").filter(gaps[0] ** 2 + gaps[1] ** 2 <= F.lit(eps2)).select(
+            "comp", "ncomp", "a", "b", (spans[0] ** 2 + spans[1] ** 2 <= F.lit(eps2)).alias("sure"),
+            (F.greatest("box_a.n", "box_b.n") <= SMALL_PART).alias("small")))
+
+        few = judged.filter("small and not sure")
+        near = few.join(placed.select(F.col("part").alias("a"), "x", "y"), "a").join(
+            placed.select(F.col("part").alias("b"), F.col("x").alias("qx"), F.col("y").alias("qy")), "b").filter(
+            (F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2 <= F.lit(eps2))
+        links = judged.filter("sure").select("comp", "ncomp").unionByName(near.select("comp", "ncomp")).distinct()
+        found = cut_lineage(found.unionByName(links.select(F.col("comp").alias("src"), F.col("ncomp").alias("dst"))))
+
+        halves = F.array(F.lit(0), F.lit(1))
+        rest = judged.filter("not small and not sure").join(
+            found.select(F.col("src").alias("comp"), F.col("dst").alias("ncomp")), ["comp", "ncomp"], "left_anti")
+        for p in "ab":
+            rest = rest.withColumn("_x", F.explode(halves)).withColumn("_y", F.explode(halves)).withColumn(p, F.struct(
+                F.col(f"{p}.cell").alias("cell"), (F.col(f"{p}.px") * 2 + F.col("_x")).alias("px"),
+                (F.col(f"{p}.py") * 2 + F.col("_y")).alias("py")))
+        undecided, depth = cut_lineage(rest.select("comp", "ncomp", "a", "b")), depth + 1
+    return found
+
+
 def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str = "service") -> DataFrame:
     """``(key, x, y, cluster, kind)`` with kind ``core``, ``border`` or ``noise``."""
     side = eps / (2.0 * math.sqrt(2.0)) * (1.0 - 1e-9)
@@ -86,9 +139,7 @@ def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str =
     cells = cut_lineage(cells)
 
     core = cells.filter("core")
-    core_cells = core.groupBy("cell", "cx", "cy").agg(
-        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
-    core_cells = cut_lineage(core_cells)
+    core_cells = cut_lineage(core.select("cell", "cx", "cy").distinct())
 
     # Components over certain adjacencies of core cells.
     certain_edges = _shifted(core_cells, _offsets(-1, 1, False), []).join(
@@ -96,31 +147,12 @@ def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str =
         _cell_id(F.col("cx"), F.col("cy")).alias("src"), F.col("ncell").alias("dst"))
     comp1 = connected_components(core_cells.select(F.col("cell").alias("id")), certain_edges)
 
-    # Ring pairs of core cells in different components, pruned by bounding boxes, checked point by point.
-    cc = core_cells.join(comp1.withColumnRenamed("id", "cell"), "cell")
-    other = cc.select(F.col("cell").alias("ncell"), F.col("comp").alias("ncomp"), F.col("x0").alias("bx0"),
-                      F.col("x1").alias("bx1"), F.col("y0").alias("by0"), F.col("y1").alias("by1"))
-    pairs = _shifted(cc, _offsets(-3, 3, True), ["cell", "comp", "x0", "x1", "y0", "y1"]).join(other, "ncell")
-    gap_x = F.greatest(F.col("bx0") - F.col("x1"), F.col("x0") - F.col("bx1"), F.lit(0.0))
-    gap_y = F.greatest(F.col("by0") - F.col("y1"), F.col("y0") - F.col("by1"), F.lit(0.0))
-    pairs = pairs.filter((F.col("comp") < F.col("ncomp")) & (gap_x * gap_x + gap_y * gap_y <= F.lit(eps2)))
-    pairs = pairs.select("cell", "ncell", "comp", "ncomp", "x0", "x1", "y0", "y1", "bx0", "bx1", "by0", "by1")
-    mine = core.select("cell", "x", "y")
-    theirs = core.select(F.col("cell").alias("ncell"), F.col("x").alias("qx"), F.col("y").alias("qy"))
-
-    def box_gap2(px: str, py: str, x0: str, x1: str, y0: str, y1: str) -> Column:
-        gx = F.greatest(F.col(x0) - F.col(px), F.col(px) - F.col(x1), F.lit(0.0))
-        gy = F.greatest(F.col(y0) - F.col(py), F.col(py) - F.col(y1), F.lit(0.0))
-        return gx * gx + gy * gy
-
-    # Keep only the points of each cell that lie within eps of the other cell's box.
-    near_a = pairs.join(mine, "cell").filter(box_gap2("x", "y", "bx0", "bx1", "by0", "by1") <= F.lit(eps2))
-    near_b = pairs.select("cell", "ncell", "x0", "x1", "y0", "y1").join(theirs, "ncell").filter(
-        box_gap2("qx", "qy", "x0", "x1", "y0", "y1") <= F.lit(eps2)).select("cell", "ncell", "qx", "qy")
-    linked = near_a.join(near_b, ["cell", "ncell"]).filter(close).select(
-        F.col("comp").alias("src"), F.col("ncomp").alias("dst")).distinct()
-    linked = cut_lineage(linked)
-    if linked.limit(1).count() == 0:
+    # Ring pairs of core cells in different components: does any point of one lie near the other?
+    cc = core_cells.join(comp1.withColumnRenamed("id", "cell"), "cell").select("cell", "cx", "cy", "comp")
+    pairs = _shifted(cc, _offsets(-3, 3, True), ["cell", "comp"]).join(
+        cc.select(F.col("cell").alias("ncell"), F.col("comp").alias("ncomp")), "ncell").filter("comp < ncomp")
+    linked = _linked_components(core, pairs.select("cell", "ncell", "comp", "ncomp"), side, eps2)
+    if linked.isEmpty():
         cell_comp = comp1.select(F.col("id").alias("cell"), F.col("comp").alias("final"))
     else:
         comp2 = connected_components(comp1.select(F.col("comp").alias("id")).distinct(), linked)

@@ -72,6 +72,18 @@ def test_dbscan_random_dense_and_sparse(spark):
     _check(spark, df, eps=0.25, min_samples=5)
 
 
+@pytest.mark.parametrize(("gap", "clusters"), [(0.6005, 2), (0.5995, 1)])
+def test_full_cells_are_linked_without_comparing_all_their_points(spark, gap, clusters):
+    """Two dense walls of points whose facing sides lie just over or just under eps apart."""
+    rng = np.random.default_rng(3)
+    left = np.c_[rng.uniform(-0.15, 0, 2000), rng.uniform(0, 0.2, 2000)]
+    right = np.c_[rng.uniform(gap, gap + 0.15, 2000), rng.uniform(0, 0.2, 2000)]
+    left[0], right[0] = (0.0, 0.1), (gap, 0.1)
+    rows = [(f"s{i:04d}", float(a), float(b)) for i, (a, b) in enumerate(np.vstack([left, right]))]
+    s = dbscan_summary(dbscan(spark.createDataFrame(rows, "service string, x double, y double"))).first()
+    assert (s.n_clusters, s.n_noise) == (clusters, 0)
+
+
 def test_dbscan_summary(spark):
     df = spark.createDataFrame([("a", 0.0, 0.0), ("b", 0.0, 0.1), ("c", 0.1, 0.0), ("z", 5.0, 5.0)],
                                "service string, x double, y double")

@@ -2,26 +2,33 @@
 
 * :func:`assign_nearest` labels rows with their nearest centre (a column
   expression over the centres as literals: no join, no shuffle).
-* :func:`fit_kmeans` is Lloyd's k-means from k-means++ starts; all starts
-  advance together in one aggregation per iteration, and the run with the
-  lowest inertia wins.
-* :func:`fit_minibatch_kmeans` is mini-batch k-means. Each step draws a batch
-  by hashing (row key, start, step) and advances all starts in ONE Spark
-  aggregation grouped by (start, centre); only per-centre sums reach the
-  Spark driver. Starts come from k-means++ on a bounded random sample.
+* :func:`fit_kmeans` is Lloyd's k-means from k-means++ starts; equal points
+  become one weighted point, all starts advance together in one aggregation
+  per iteration, and the run with the lowest inertia wins.
+* :func:`fit_minibatch_kmeans` is mini-batch k-means. One scan draws the rows of
+  ``STEPS_PER_SCAN`` steps of all starts by hashed key, so the same table gives the
+  same centres however it is partitioned. The draw does not grow with the data.
 
 Centres are renumbered in (x, y) order so labels are repeatable.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+STEPS_PER_SCAN = 32
+
+
+def weighted_points(points: DataFrame) -> DataFrame:
+    """``(x, y, w)``: the different points and how many rows hold each."""
+    return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
+
+
 def _dist2(x: Column, y: Column, cx: float, cy: float) -> Column:
     return (x - F.lit(cx)) ** 2 + (y - F.lit(cy)) ** 2
 
@@ -69,9 +76,9 @@ class KMeansResult:
         )
 
 
-def _uniform(key: Column, *salt) -> Column:
-    """A repeatable uniform number in (0, 1) from a row key and salts."""
-    h = F.pmod(F.xxhash64(key, *[F.lit(v) if not isinstance(v, Column) else v for v in salt]), F.lit(1 << 30))
+def _uniform(*values) -> Column:
+    """A repeatable uniform number in (0, 1) from columns and numbers."""
+    h = F.pmod(F.xxhash64(*[v if isinstance(v, Column) else F.lit(v) for v in values]), F.lit(1 << 30))
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(1 << 30))
 
 
@@ -95,24 +102,23 @@ def _nearest_in_arrays() -> Column:
     return F.array_min(cands)
 
 
-def kmeanspp_starts(points: DataFrame, ks: list[int], seed: int, key: str = "service"
-                    ) -> list[list[tuple[float, float]]]:
-    """k-means++ starts, one per entry of ``ks`` (its k), all drawn in the same passes.
+def kmeanspp_starts(points: DataFrame, ks: list[int], seed: int) -> list[list[tuple[float, float]]]:
+    """k-means++ starts on weighted points, one per entry of ``ks`` (its k), all drawn in the same passes.
 
     Each pass draws, per start that still needs a centre, one point with
-    probability proportional to its squared distance to the centres chosen so
-    far, by the largest ``log(u) / weight`` (weighted sampling without a sort).
+    probability proportional to its weight times its squared distance to the
+    centres chosen so far, by the largest ``log(u) / weight`` (weighted sampling without a sort).
     """
     n_init = len(ks)
-    expanded = points.select(key, "x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
-    u = _uniform(F.col(key), F.lit(seed), F.col("start"), F.lit(0))
-    first = expanded.groupBy("start").agg(F.max_by(F.struct("x", "y"), u).alias("c")).collect()
+    expanded = points.select("x", "y", "w", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
+    u = _uniform(F.col("x"), F.col("y"), seed, F.col("start"), 0)
+    first = expanded.groupBy("start").agg(F.max_by(F.struct("x", "y"), F.log(u) / F.col("w")).alias("c")).collect()
     centres = [[] for _ in range(n_init)]
     for r in first:
         centres[r.start].append((r.c.x, r.c.y))
     for step in range(1, max(ks)):
-        w = _nearest_in_arrays()["d2"]
-        u = _uniform(F.col(key), F.lit(seed), F.col("start"), F.col("step"))
+        w = _nearest_in_arrays()["d2"] * F.col("w")
+        u = _uniform(F.col("x"), F.col("y"), seed, F.col("start"), F.col("step"))
         score = F.when(w > 0, F.log(u) / w).otherwise(F.lit(float("-inf")))
         needing = [s for s in range(n_init) if len(centres[s]) < ks[s]]
         picked = _with_centres(expanded.filter(F.col("start").isin(needing)), centres, step).groupBy("start").agg(
@@ -125,10 +131,12 @@ def kmeanspp_starts(points: DataFrame, ks: list[int], seed: int, key: str = "ser
 def _lloyd(pts: DataFrame, centres: list[list[tuple[float, float]]], max_iter: int, tol: float
            ) -> list[list[tuple[float, float]]]:
     """Lloyd iterations for several starts at once: one aggregation per iteration for all of them."""
-    var = pts.agg(F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
-    threshold = tol * (((var.vx or 0.0) + (var.vy or 0.0)) / 2.0)
+    w = F.col("w")
+    mean = pts.agg((F.sum(w * F.col("x")) / F.sum(w)).alias("x"), (F.sum(w * F.col("y")) / F.sum(w)).alias("y")).first()
+    spread = pts.agg(F.sum(w * _dist2(F.col("x"), F.col("y"), mean.x, mean.y)) / F.sum(w)).first()[0]
+    threshold = tol * (spread or 0.0) / 2.0
     n_init = len(centres)
-    expanded = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
+    expanded = pts.select("x", "y", "w", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
     active = set(range(n_init))
     centres = [list(c) for c in centres]
     for _ in range(max_iter):
@@ -137,9 +145,9 @@ def _lloyd(pts: DataFrame, centres: list[list[tuple[float, float]]], max_iter: i
         near = _nearest_in_arrays()
         live = [cs if s in active else [] for s, cs in enumerate(centres)]
         rows = (_with_centres(expanded, live).filter(F.size("cx") > 0)
-                .select("start", near["j"].alias("j"), "x", "y")
-                .groupBy("start", "j").agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("sx"),
-                                           F.sum("y").alias("sy")).collect())
+                .select("start", near["j"].alias("j"), "x", "y", "w")
+                .groupBy("start", "j").agg(F.sum("w").alias("c"), F.sum(w * F.col("x")).alias("sx"),
+                                           F.sum(w * F.col("y")).alias("sy")).collect())
         sums: dict[int, dict[int, tuple]] = {}
         for r in rows:
             sums.setdefault(r.start, {})[r.j] = (r.c, r.sx, r.sy)
@@ -155,124 +163,97 @@ def _lloyd(pts: DataFrame, centres: list[list[tuple[float, float]]], max_iter: i
     return centres
 
 
-def kmeans_per_k(points: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 300, tol: float = 1e-4,
-                 key: str = "service") -> list[list[tuple[float, float]]]:
-    """One k-means++ start and Lloyd run for each k in ``ks``, all in shared passes; centres in (x, y) order."""
-    pts = points.select(key, "x", "y").cache()
-    try:
-        return [_ordered(c) for c in _lloyd(pts, kmeanspp_starts(pts, ks, seed, key), max_iter, tol)]
-    finally:
-        pts.unpersist()
+def kmeans_per_k(pts: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 300, tol: float = 1e-4
+                 ) -> list[list[tuple[float, float]]]:
+    """One k-means++ start and Lloyd run on weighted points for each k in ``ks``, all in shared passes; centres in (x, y) order."""
+    return [_ordered(c) for c in _lloyd(pts, kmeanspp_starts(pts, ks, seed), max_iter, tol)]
 
 
-def _best_start(expanded: DataFrame, centres: list[list[tuple[float, float]]]) -> int:
-    """The start whose centres have the lowest inertia (one aggregation for all starts)."""
+def _best_start(pts: DataFrame, centres: list[list[tuple[float, float]]]) -> int:
+    """The start whose centres have the lowest inertia on weighted points (one aggregation for all starts)."""
+    expanded = pts.select("x", "y", "w", F.explode(F.sequence(F.lit(0), F.lit(len(centres) - 1))).alias("start"))
     near = _nearest_in_arrays()
     joined = _with_centres(expanded, centres)
-    costs = {r.start: r.cost for r in joined.groupBy("start").agg(F.sum(near["d2"]).alias("cost")).collect()}
+    costs = {r.start: r.cost for r in joined.groupBy("start").agg(F.sum(near["d2"] * F.col("w")).alias("cost")).collect()}
     return min(sorted(costs), key=lambda s: costs[s])
 
 
+def _result(pts: DataFrame, centres: list[list[tuple[float, float]]], seed: int) -> KMeansResult:
+    best = _best_start(pts, centres)
+    chosen = _ordered(centres[best])
+    cost = pts.agg(F.sum(nearest_struct(chosen)["dist2"] * F.col("w"))).first()[0]
+    return KMeansResult(chosen, float(cost), seed + best)
+
+
 def fit_kmeans(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 0, max_iter: int = 300,
-               tol: float = 1e-4, key: str = "service") -> KMeansResult:
+               tol: float = 1e-4) -> KMeansResult:
     """Lloyd's k-means from ``n_init`` k-means++ starts; keeps the run with the lowest inertia.
 
     All starts advance together: each iteration is ONE aggregation grouped by
     (start, centre) over the points expanded by start. A run stops when no
     centre moves more than ``tol`` times the mean feature variance.
     """
-    pts = points.select(key, "x", "y").cache()
+    pts = weighted_points(points).cache()
     try:
-        centres = _lloyd(pts, kmeanspp_starts(pts, [k] * n_init, seed, key), max_iter, tol)
-        expanded = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
-        best = _best_start(expanded, centres)
-        chosen = _ordered(centres[best])
-        return KMeansResult(chosen, float(inertia(pts, chosen).first().inertia), seed + best)
+        return _result(pts, _lloyd(pts, kmeanspp_starts(pts, [k] * n_init, seed), max_iter, tol), seed)
     finally:
         pts.unpersist()
 
 
-def _kmeanspp(sample: list[tuple[float, float]], k: int, rng: random.Random) -> list[tuple[float, float]]:
+def _drawn(points: DataFrame, rows: int, seed: int, scan: int, key: str) -> np.ndarray:
+    """The coordinates of the ``rows`` rows whose keys hash lowest."""
+    order = F.xxhash64(F.lit(seed), F.lit(scan), F.col(key))
+    return np.array([(r.x, r.y) for r in points.orderBy(order, key, "x", "y").select("x", "y").limit(rows).collect()])
+
+
+def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """k-means++ seeding on a small in-memory sample."""
-    centres = [sample[rng.randrange(len(sample))]]
+    centres = sample[rng.integers(len(sample))][None]
     while len(centres) < k:
-        d2 = [min((x - cx) ** 2 + (y - cy) ** 2 for cx, cy in centres) for x, y in sample]
-        total = sum(d2)
-        if total == 0:
-            centres.append(sample[rng.randrange(len(sample))])
-            continue
-        r = rng.random() * total
-        acc = 0.0
-        for p, d in zip(sample, d2):
-            acc += d
-            if acc >= r:
-                centres.append(p)
-                break
-        else:
-            centres.append(sample[-1])
+        d2 = ((sample[:, None] - centres[None]) ** 2).sum(-1).min(1)
+        pick = rng.choice(len(sample), p=d2 / d2.sum() if d2.sum() > 0 else None)
+        centres = np.vstack([centres, sample[pick]])
     return centres
 
 
 def fit_minibatch_kmeans(points: DataFrame, k: int = 4, batch_size: int = 30, n_init: int = 10, seed: int = 0,
                          max_steps: int | None = None, max_no_improvement: int = 10, key: str = "service",
                          init_size: int | None = None) -> KMeansResult:
-    """Mini-batch k-means; returns the start with the lowest inertia on all points."""
-    pts = points.select(key, "x", "y").cache()
+    """Mini-batch k-means; returns the start with the lowest inertia on all points.
+
+    A start ends when its smoothed batch inertia has not improved for
+    ``max_no_improvement`` steps.
+    """
+    pts = weighted_points(points).cache()
     try:
-        n = pts.count()
-        if n == 0:
+        n = pts.agg(F.sum("w")).first()[0]
+        if not n:
             raise ValueError("no points to cluster")
-        init_size = init_size or max(3 * batch_size, 3 * k)
-        sample = [(r.x, r.y) for r in pts.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(init_size).collect()]
-        rng = random.Random(seed)
+        rng = np.random.default_rng(seed)
+        sample = _drawn(points, init_size or 3 * max(batch_size, k), seed, 0, key)
         centres = [_kmeanspp(sample, k, rng) for _ in range(n_init)]
-        counts = [[0] * k for _ in range(n_init)]
-        ewa = [None] * n_init
-        best_ewa = [float("inf")] * n_init
-        stale = [0] * n_init
-        active = set(range(n_init))
-        frac = min(1.0, batch_size / n)
-        steps = max_steps or max(1, (100 * n) // batch_size)
+        counts = np.zeros((n_init, k))
+        smoothed, best, stale = np.full(n_init, np.nan), np.full(n_init, np.inf), np.zeros(n_init, dtype=int)
         alpha = min(1.0, batch_size * 2.0 / (n + 1))
-        start = F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start")
-        for step in range(steps):
-            if not active:
+        for step in range(max_steps or max(1, 100 * n // batch_size)):
+            active = np.flatnonzero(stale < max_no_improvement)
+            if not len(active):
                 break
-            u = (F.pmod(F.xxhash64(F.col(key), F.lit(seed), F.col("step"), F.col("start")), F.lit(1 << 30))
-                 .cast("double") / F.lit(float(1 << 30)))
-            live = [cs if s in active else [] for s, cs in enumerate(centres)]
-            batch = _with_centres(pts.select(key, "x", "y", start), live, step).filter(
-                (F.size("cx") > 0) & (u < F.lit(frac)))
-            near = _nearest_in_arrays()
-            stats = batch.select("start", near["j"].alias("j"), near["d2"].alias("d2"), "x", "y").groupBy(
-                "start", "j").agg(F.count(F.lit(1)).alias("c"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                                  F.sum("d2").alias("sd2")).collect()
-            per_start: dict[int, list] = {}
-            for r in stats:
-                per_start.setdefault(r.start, []).append(r)
-            for s in list(active):
-                rows = per_start.get(s, [])
-                b = sum(r.c for r in rows)
-                if b == 0:
-                    continue
-                batch_inertia = sum(r.sd2 for r in rows) / b
-                cs = list(centres[s])
-                for r in rows:
-                    counts[s][r.j] += r.c
-                    ox, oy = cs[r.j]
-                    cs[r.j] = (ox + (r.sx - r.c * ox) / counts[s][r.j], oy + (r.sy - r.c * oy) / counts[s][r.j])
-                centres[s] = cs
-                ewa[s] = batch_inertia if ewa[s] is None else ewa[s] * (1 - alpha) + batch_inertia * alpha
-                if ewa[s] < best_ewa[s]:
-                    best_ewa[s], stale[s] = ewa[s], 0
-                else:
-                    stale[s] += 1
-                    if stale[s] >= max_no_improvement:
-                        active.discard(s)
-        expanded = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
-        best = _best_start(expanded, centres)
-        return KMeansResult(_ordered(centres[best]), float(inertia(pts, _ordered(centres[best])).first().inertia),
-                            seed + best)
+            if step % STEPS_PER_SCAN == 0:
+                pool = _drawn(points, batch_size * n_init * STEPS_PER_SCAN, seed, 1 + step, key)
+            for s in active:
+                batch = pool[rng.integers(len(pool), size=batch_size)]
+                d2 = ((batch[:, None] - centres[s][None]) ** 2).sum(-1)
+                nearest = d2.argmin(1)
+                for j in np.unique(nearest):
+                    own = batch[nearest == j]
+                    counts[s, j] += len(own)
+                    centres[s][j] += (own - centres[s][j]).sum(0) / counts[s, j]
+                cost = d2.min(1).mean()
+                smoothed[s] = cost if step == 0 else smoothed[s] * (1 - alpha) + cost * alpha
+                stale[s] = 0 if smoothed[s] < best[s] else stale[s] + 1
+                best[s] = min(best[s], smoothed[s])
+        return _result(pts, [[tuple(c) for c in cs.tolist()] for cs in centres], seed)
     finally:
         pts.unpersist()
 

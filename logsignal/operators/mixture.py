@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsignal.operators.kmeans import kmeans_per_k, nearest_struct
+from logsignal.operators.kmeans import kmeans_per_k, nearest_struct, weighted_points
 
 LOG_2PI = math.log(2 * math.pi)
 
@@ -83,20 +83,6 @@ class GaussianMixture:
         return F.exp(F.greatest(*joint) - self.log_likelihood_col(x, y)) if len(joint) > 1 else F.lit(1.0)
 
 
-def _moments(df: DataFrame, resp: list[Column], ll: Column | None) -> tuple[list[tuple], float | None, int]:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if ll is not None:
-        aggs.append(F.sum(ll).alias("ll"))
-    for j, r in enumerate(resp):
-        aggs += [F.sum(r).alias(f"w{j}"), F.sum(r * F.col("x")).alias(f"sx{j}"), F.sum(r * F.col("y")).alias(f"sy{j}"),
-                 F.sum(r * F.col("x") * F.col("x")).alias(f"sxx{j}"),
-                 F.sum(r * F.col("x") * F.col("y")).alias(f"sxy{j}"),
-                 F.sum(r * F.col("y") * F.col("y")).alias(f"syy{j}")]
-    row = df.agg(*aggs).first()
-    sums = [tuple(row[f"{p}{j}"] or 0.0 for p in ("w", "sx", "sy", "sxx", "sxy", "syy")) for j in range(len(resp))]
-    return sums, (row["ll"] if ll is not None else None), int(row["n"])
-
-
 def _m_step(sums: list[tuple], n: int, reg_covar: float) -> tuple[Component, ...]:
     comps = []
     eps = 10 * 2.220446049250313e-16
@@ -111,12 +97,15 @@ def _m_step(sums: list[tuple], n: int, reg_covar: float) -> tuple[Component, ...
 
 
 def fit_mixtures(points: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 100, tol: float = 1e-3,
-                 reg_covar: float = 1e-6, key: str = "service") -> dict[int, GaussianMixture]:
-    """Fit one mixture per k in ``ks``; every EM pass aggregates the moments of all unconverged mixtures."""
-    pts = points.select(key, "x", "y").cache()
+                 reg_covar: float = 1e-6) -> dict[int, GaussianMixture]:
+    """Fit one mixture per k in ``ks``; every EM pass aggregates the moments of all unconverged mixtures.
+
+    Equal points are counted once and weighted.
+    """
+    pts = weighted_points(points).cache()
     try:
         multi = [k for k in ks if k > 1]
-        starts = dict(zip(multi, kmeans_per_k(pts, multi, seed=seed, key=key))) if multi else {}
+        starts = dict(zip(multi, kmeans_per_k(pts, multi, seed=seed))) if multi else {}
         resp0 = []
         for k in ks:
             if k == 1:
@@ -165,7 +154,7 @@ def _staged_responsibilities(pts: DataFrame, comps_list: list, it: int, ll_mean:
         cols = [f"j{m}_{j}" for j in range(len(comps))]
         joint_cols += [e.alias(c) for e, c in zip(model._joint(F.col("x"), F.col("y")), cols)]
         names.append(cols)
-    step1 = pts.select("x", "y", *joint_cols)
+    step1 = pts.select("x", "y", "w", *joint_cols)
     lse_cols = []
     for m, cols in enumerate(names):
         if len(cols) == 1:
@@ -176,26 +165,27 @@ def _staged_responsibilities(pts: DataFrame, comps_list: list, it: int, ll_mean:
     step2 = step1.select("*", *lse_cols)
     resp_cols = [F.exp(F.col(c) - F.col(f"lse{m}")).alias(f"r{m}_{j}") for m, cols in enumerate(names)
                  for j, c in enumerate(cols)]
-    step3 = step2.select("x", "y", *[F.col(f"lse{m}") for m in range(len(names))], *resp_cols)
+    step3 = step2.select("x", "y", "w", *[F.col(f"lse{m}") for m in range(len(names))], *resp_cols)
     resp = [[F.col(f"r{m}_{j}") for j in range(len(cols))] for m, cols in enumerate(names)]
     lls = [F.col(f"lse{m}") for m in range(len(names))]
     return step3, resp, lls
 
 
 def fit_mixture(points: DataFrame, k: int, seed: int = 0, max_iter: int = 100, tol: float = 1e-3,
-                reg_covar: float = 1e-6, key: str = "service") -> GaussianMixture:
+                reg_covar: float = 1e-6) -> GaussianMixture:
     """Fit one mixture with k components."""
-    return fit_mixtures(points, [k], seed, max_iter, tol, reg_covar, key)[k]
+    return fit_mixtures(points, [k], seed, max_iter, tol, reg_covar)[k]
 
 
 def _moments_many(df: DataFrame, resps: list[list[Column]], lls: list[Column] | None
                   ) -> tuple[list[list[tuple]], list[float], int]:
-    """Weighted moments of several mixtures in one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+    """Moments of several mixtures, weighted by responsibility and by points, in one aggregation."""
+    aggs = [F.sum("w").alias("n")]
     for m, resp in enumerate(resps):
         if lls is not None:
-            aggs.append(F.sum(lls[m]).alias(f"ll_{m}"))
-        for j, r in enumerate(resp):
+            aggs.append(F.sum(lls[m] * F.col("w")).alias(f"ll_{m}"))
+        for j, share in enumerate(resp):
+            r = share * F.col("w")
             aggs += [F.sum(r).alias(f"w{m}_{j}"), F.sum(r * F.col("x")).alias(f"sx{m}_{j}"),
                      F.sum(r * F.col("y")).alias(f"sy{m}_{j}"), F.sum(r * F.col("x") * F.col("x")).alias(f"sxx{m}_{j}"),
                      F.sum(r * F.col("x") * F.col("y")).alias(f"sxy{m}_{j}"),

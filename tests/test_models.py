@@ -8,6 +8,8 @@ import pytest
 from logsignal.operators import kmeans as km
 from logsignal.operators.density import single_gaussian_fit
 from logsignal.operators.mixture import fit_mixtures
+from logsignal.plans import models as jobs
+from tests.conftest import sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,19 @@ def test_minibatch_kmeans_is_close_to_kmeans(spark, blobs):
     assert mb.inertia < 1.5 * full.inertia
 
 
+def test_minibatch_kmeans_does_not_depend_on_partitions(spark, blobs):
+    _, df = blobs
+    fits = [km.fit_minibatch_kmeans(df.repartition(n), seed=4).centres for n in (1, 7)]
+    assert fits[0] == fits[1]
+
+
+def test_repeated_points_weigh_as_much_as_their_rows(spark):
+    rows = [(f"a{i}", 0.0, 0.0) for i in range(30)] + [("b", 1.0, 0.0), ("c", 9.0, 0.0), ("d", 9.0, 1.0)]
+    res = km.fit_kmeans(spark.createDataFrame(rows, "service string, x double, y double"), k=2, n_init=3)
+    assert np.allclose(res.centres, [(1 / 31, 0), (9, 0.5)])
+    assert res.inertia == pytest.approx(30 / 31 + 0.5)
+
+
 def numpy_em_step(xy, comps):
     """One EM step from (weight, mean, cov) components, as the usual full-covariance update."""
     dens = []
@@ -85,3 +100,44 @@ def test_mixtures(spark, blobs):
             assert abs(w0 - w1) < 0.05 and np.abs(m0 - m1).max() < 0.1
     rows = df.select(models[3].nll().alias("nll"), models[3].predict().alias("c")).collect()
     assert all(np.isfinite(r.nll) and 0 <= r.c < 3 for r in rows)
+
+
+def numpy_joint(x, y, comps):
+    """Log of weight times density per component, from rows of the fitted mixture table."""
+    out = []
+    for c in comps:
+        cov = np.array([[c.cov_xx, c.cov_xy], [c.cov_xy, c.cov_yy]])
+        d = np.stack([x - c.mean_x, y - c.mean_y])
+        out.append(np.log(c.weight) - 0.5 * (d * np.linalg.solve(cov, d)).sum(0) - np.log(2 * np.pi) - 0.5 * np.log(np.linalg.det(cov)))
+    return np.array(out)
+
+
+def test_mixture_jobs_follow_from_the_fitted_table(spark):
+    base = sf_dir("sf0.001")
+    table = jobs.gmm_fit(spark, base).collect()
+
+    def joint(pdf, k):
+        comps = sorted((r for r in table if r.k == k), key=lambda r: r.component)
+        return numpy_joint(pdf["x"].to_numpy(), pdf["y"].to_numpy(), comps)
+
+    assigned, scored, grid = (f(spark, base).toPandas() for f in (jobs.gmm_assign, jobs.gmm_score, jobs.gmm_score_grid))
+    for k in (2, 3):
+        part = assigned[assigned.k == k]
+        log_p = joint(part, k)
+        posterior = np.exp(log_p - np.logaddexp.reduce(log_p, axis=0))
+        np.testing.assert_allclose(part.probability, posterior.max(0), rtol=1e-6)
+        np.testing.assert_allclose(posterior[part.component, np.arange(len(part))], posterior.max(0), rtol=1e-6)
+        part = scored[scored.k == k]
+        np.testing.assert_allclose(part.nll, -np.logaddexp.reduce(joint(part, k), axis=0), rtol=1e-6, atol=1e-6)
+    for k in (1, 2, 3):
+        part = grid[grid.k == k]
+        assert len(part) == 100_000 and (part.x.min(), part.x.max(), part.y.min()) == pytest.approx((-1, 10, -1))
+        np.testing.assert_allclose(part.nll, -np.logaddexp.reduce(joint(part, k), axis=0), rtol=1e-6, atol=1e-6)
+    three = scored[scored.k == 3]
+    expected = three[(three.nll > -np.log(3e-4)) & (three.x >= 1)].service
+    assert sorted(r.service for r in jobs.gmm_outliers(spark, base).collect()) == sorted(expected)
+
+
+def test_align_centres_finds_the_nearest():
+    got = km.align_centres([(0.0, 0.0), (5.0, 5.0)], [(4.0, 5.0), (9.0, 9.0), (0.0, 1.0)])
+    assert [(r[0], r[3], r[6]) for r in got] == [(0, 2, 1.0), (1, 0, 1.0)]

@@ -131,14 +131,16 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ship_package(spark)
     docs = documents.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    made: list[str] = []
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate table and read it back."""
-        made.append(scratch_path(spark, name))
-        rows.write.parquet(made[-1])
+    made: dict[str, str] = {}
+
+    def stored(rows: DataFrame, name: str, last_use_of: tuple[str, ...] = ()) -> DataFrame:
+        """Write an intermediate table, remove those that only it still needed, and read it back."""
+        made[name] = scratch_path(spark, name)
+        rows.write.parquet(made[name])
+        for used in last_use_of:
+            remove_scratch(spark, made.pop(used))
         free_finished_shuffles(spark)
-        return spark.read.parquet(made[-1])
+        return spark.read.parquet(made[name])
 
     def find(batches):
         for batch in batches:
@@ -153,15 +155,15 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     often = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") != F.max("segment")).alias("differ"))
     # Both sides of the joins are stored tables, so Spark can split the rows of a hot anchor over tasks.
     often = stored(often.filter("n > 1").drop("n"), "repeated-anchors")
-    shared = stored(found.join(often, "anchor"), "shared-segments")
+    shared = stored(found.join(often, "anchor"), "shared-segments", ("segments", "repeated-anchors"))
     first = stored(shared.groupBy("anchor", "segment").agg(
         F.min(F.struct("id", "at", "shape")).alias("first"), F.bool_or("differ").alias("differ")), "first-segments")
     end = F.col("at") + F.shiftright("shape", 8) + F.lit(window - 1)
     copies = shared.drop("differ").join(first.drop("differ"), ["anchor", "segment"]).filter(
         "id <> first.id or at <> first.at").select("id", F.col("at").alias("begin"), end.alias("end"))
-    copies = stored(copies, "copied-spans")
+    copies = stored(copies, "copied-spans", ("shared-segments",))
 
-    different = stored(first.filter("differ").select("anchor", "first.*"), "different-segments")
+    different = stored(first.filter("differ").select("anchor", "first.*"), "different-segments", ("first-segments",))
     sizes = different.groupBy("anchor").agg(F.count("*").alias("members"))
     per_doc = different.join(sizes, "anchor").groupBy("id").agg(
         F.collect_list(F.struct("anchor", "at", "shape", "members")).alias("wanted"))
@@ -177,7 +179,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     names=["id", "anchor", "at", "shape", "members", "piece"])
 
     pieces = stored(docs.join(per_doc, "id").select("id", F.col("text").cast("binary").alias("text"), "wanted").mapInArrow(
-        cut, "id long, anchor long, at int, shape int, members long, piece binary"), "segment-texts")
+        cut, "id long, anchor long, at int, shape int, members long, piece binary"), "segment-texts", ("different-segments",))
 
     few = pieces.filter(F.col("members") <= bucket_segments)
     buckets = few.count() // bucket_segments + 1
@@ -217,10 +219,7 @@ def repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     earliest = windows.groupBy("hash", "anchor").agg(F.min(F.struct("id", "begin")).alias("first"), F.count("*").alias("n"))
     hashed_out = windows.join(earliest.filter("n > 1"), ["hash", "anchor"]).filter(
         "id <> first.id or begin <> first.begin").select("id", "begin", (F.col("begin") + F.lit(window)).alias("end"))
-    result = stored(copies.unionByName(sorted_out).unionByName(hashed_out), "repeated-spans")
-    for path in made[:-1]:
-        remove_scratch(spark, path)
-    return result
+    return stored(copies.unionByName(sorted_out).unionByName(hashed_out), "repeated-spans", ("copied-spans", "segment-texts"))
 
 
 def remove_repeated_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 100,

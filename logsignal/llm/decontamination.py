@@ -2,10 +2,15 @@
 
 A spaced seed is a fixed mask over ``SPAN`` consecutive words that ignores some
 positions, so a changed word there does not hide the match. Documents and
-benchmark items are hashed under every mask; equal hashes are hits. Around each
-hit the two texts are laid side by side, and the stretch where at least 80% of
-the words agree is measured. It counts as contamination when it has
-``min_words`` words, or as many as the item.
+benchmark items are hashed under every mask; equal hashes are hits. At each hit
+the two texts are laid side by side, and the longest stretch is measured that
+starts and ends on equal words and where at least 80% of the words agree. It
+counts as contamination when it has ``min_words`` words, or as many as the item.
+So does a whole item of which 80% agree, with changed words at its ends.
+
+The masks together hit every run of 8 or more words of which 80% agree, wherever
+the changed words stand. (All cases of up to 25 words were counted out; of two
+halves of a longer run, one agrees as well.)
 
 Benchmark items are taken in slices of at most ``slice_words`` words; the word
 hashes of one slice go to every task, and each slice is matched against every
@@ -27,9 +32,9 @@ from pyspark.sql import functions as F
 from logsignal.llm.text import TextBlock, mixed, text_blocks
 from logsignal.session import ship_package
 
-MASKS = ("11111011", "11011111", "10110111", "11101101")
+MASKS = ("10011111", "11101011", "11111100", "11011101", "11011011", "01011111", "11100111", "01111011")
 SPAN = len(MASKS[0])
-AGREEMENT = 0.8
+EQUAL_PER_CHANGED = 4  # 80% of the words agree
 
 
 def mask_hashes(words: np.ndarray) -> list[np.ndarray]:
@@ -84,6 +89,19 @@ class BenchmarkIndex:
         return np.concatenate(here), np.concatenate(there)
 
 
+def longest_stretch(equal: np.ndarray) -> tuple[int, int]:
+    """Begin and end of the longest stretch that starts and ends on equal words and agrees in at least 80%."""
+    begins = np.flatnonzero(equal)
+    if not len(begins):
+        return 0, 0
+    # A stretch agrees well enough when its scores sum to 0 or more.
+    score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -EQUAL_PER_CHANGED))])
+    lowest = np.minimum.accumulate(score[begins])
+    first = begins[np.searchsorted(-lowest, -score[begins + 1])]
+    best = int(np.argmax(begins + 1 - first))
+    return int(first[best]), int(begins[best]) + 1
+
+
 def overlaps_in(block: TextBlock, index: BenchmarkIndex, min_words: int) -> list[tuple[int, int, int, int, int]]:
     """``(row, item, first word, words, equal words)`` of every overlap in a block of lower-cased texts."""
     starts, ends, before = block.words()
@@ -97,11 +115,13 @@ def overlaps_in(block: TextBlock, index: BenchmarkIndex, min_words: int) -> list
         low = max(index.bounds[i], before[r] - shift)
         high = min(index.bounds[i + 1], before[r + 1] - shift)
         equal = index.words[low:high] == words[low + shift:high + shift]
-        # Equal words score 1 and others so that a stretch at the agreement sums to 0.
-        score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -AGREEMENT / (1 - AGREEMENT)))])
-        end = int(np.argmax(score - np.minimum.accumulate(score)))
-        begin = int(np.argmin(score[:end + 1]))
-        if end - begin >= min(min_words, index.bounds[i + 1] - index.bounds[i]):
+        begin, end = longest_stretch(equal)
+        item_words = index.bounds[i + 1] - index.bounds[i]
+        wanted = min(min_words, item_words)
+        n_equal = int(equal.sum())
+        if end - begin < wanted and len(equal) == item_words and n_equal >= EQUAL_PER_CHANGED * (item_words - n_equal):
+            begin, end = 0, len(equal)
+        if end - begin >= wanted:
             found.append((r, i, int(low + shift - before[r]) + begin, end - begin, int(equal[begin:end].sum())))
     return found
 

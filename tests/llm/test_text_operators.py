@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
 from logsignal.llm import (decontamination, html_text, line_dedup, lm_scoring, quality, repeated_spans, simhash)
+from logsignal.llm.text import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, id long"
@@ -220,6 +223,26 @@ def test_benchmark_overlaps(spark, documents):
     assert decontamination.benchmark_overlaps(documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", range(13, 31))
+def test_overlaps_with_changed_words_anywhere(length):
+    item = [f"w{k}" for k in range(length)]
+    index = decontamination.BenchmarkIndex([(1, " ".join(item))])
+    changes = [c for n in (1, 2, 3) for c in itertools.combinations(range(length), n)]
+    texts = [" ".join(["before", *("other" if k in c else w for k, w in enumerate(item)), "after"]) for c in changes]
+    found = {}
+    for block in text_blocks(pa.array(texts)):
+        found |= {block.first_row + row: tuple(rest) for row, _, *rest in decontamination.overlaps_in(block, index, 13)}
+    for row, changed in enumerate(changes):
+        stretches = ((begin, begin + size) for size in range(length, 12, -1) for begin in range(length - size + 1))
+        longest = next(((b, e) for b, e in stretches if b not in changed and e - 1 not in changed
+                        and 5 * sum(b <= k < e for k in changed) <= e - b), None)
+        if not longest and 5 * len(changed) <= length:
+            longest = 0, length
+        expected = longest and (1 + longest[0], longest[1] - longest[0],
+                                sum(k not in changed for k in range(*longest)))
+        assert found.get(row) == expected, changed
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href=/a>Home, page</a></li></ul></nav>%s
 <footer>&copy; someone, 2020. All rights reserved, and so on.</footer></body></html>"""

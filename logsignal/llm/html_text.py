@@ -2,12 +2,14 @@
 
 A page is read as a list of text blocks, each with the path of block-level tags
 from the root to it. Blocks inside elements that never hold the article (menus,
-footers, forms, scripts, elements whose class or id says advert, comments and so
-on) are left out. For every path the text length and the punctuation per block
+footers, forms, scripts, elements with a class or id such as ``advert`` or
+``comments``) are left out. For every path the text length and the punctuation per block
 are aggregated; both ratios are smoothed over neighbouring blocks and fused into
-one score. A container (the path above a block) is content when its blocks'
-fused score reaches a share of the best container's, and all blocks under a
-content container are kept, so short paragraphs and headings of an article stay.
+one score. A container (the path above a block) is content when the mean score of
+its blocks reaches a share of the best container's, however long either is. If it
+stands in an ``article`` element, the whole article is content. All blocks under a
+content container are kept, and those directly in the elements around it, so
+headings, leads and short paragraphs of an article stay.
 
 Edge cases: a null, empty or text-free page gives an empty text. Unclosed and
 crossed tags close with the element around them. Repeated pages give equal
@@ -33,10 +35,11 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SKIPPED = frozenset(
     "aside audio button canvas dialog footer form head header iframe math menu nav noscript object script select style "
     "svg template textarea title video".split())
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|banner|breadcrumbs?|comments?|cookies?|copyright|disqus|footer|"
-    r"header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|"
-    r"social|sponsored|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Whole names only: "has-sidebar" or "comments-open" often stand on the element around everything.
+SKIPPED_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies copyright disqus "
+    "footer header masthead menu nav navbar navigation newsletter notice popup promo related replies share sharing sidebar "
+    "social sponsored subscribe widget".split())
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Opening one of these ends an open element of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -82,8 +85,8 @@ class BlockReader(HTMLParser):
                 if self.open[i][0] not in INLINE:
                     break
             self.end_block()
-        names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-        skipped = (bool(self.open) and self.open[-1][1]) or tag in SKIPPED or bool(SKIPPED_NAMES.search(names)) or any(
+        names = {name for k, v in attrs if k in ("class", "id") and v for name in v.lower().split()}
+        skipped = (bool(self.open) and self.open[-1][1]) or tag in SKIPPED or bool(SKIPPED_NAMES & names) or any(
             (k == "role" and (v or "").lower() in SKIPPED_ROLES) or k == "hidden" for k, v in attrs)
         self.open.append((tag, skipped and tag not in ("html", "body")))
 
@@ -106,7 +109,7 @@ def _smoothed(values: list[float]) -> list[float]:
 
 
 def content_blocks(blocks: list[tuple[tuple[str, ...], str]], share: float) -> list[str]:
-    """The texts of the blocks under content containers, in page order."""
+    """The texts of the blocks under and directly around content containers, in page order."""
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, text in blocks:
         total = totals.setdefault(path, [0, 0, 0])
@@ -114,12 +117,14 @@ def content_blocks(blocks: list[tuple[tuple[str, ...], str]], share: float) -> l
             total[i] += n
     lengths = _smoothed([totals[path][1] / totals[path][0] for path, _ in blocks])
     marks = _smoothed([totals[path][2] / totals[path][0] for path, _ in blocks])
-    containers: dict[tuple[str, ...], float] = {}
+    containers: dict[tuple[str, ...], list[float]] = {}
     for (path, _), length, mark in zip(blocks, lengths, marks, strict=True):
-        containers[path[:-1]] = containers.get(path[:-1], 0.0) + length * (1 + mark)
-    least = share * max(containers.values())
-    chosen = [c for c, score in containers.items() if score >= least]
-    return [text for path, text in blocks if any(path[:len(c)] == c for c in chosen)]
+        containers.setdefault(path[:-1], []).append(length * (1 + mark))
+    means = {c: sum(scores) / len(scores) for c, scores in containers.items()}
+    least = share * max(means.values())
+    chosen = {c[:c.index("article") + 1] if "article" in c else c for c, mean in means.items() if mean >= least}
+    around = {c[:i] for c in chosen for i in range(len(c))}
+    return [text for path, text in blocks if path[:-1] in around or any(path[:len(c)] == c for c in chosen)]
 
 
 def main_text(html: str | None, share: float = 0.3) -> str:

@@ -260,6 +260,24 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("around", [
+    "<article>%s</article>", "<main>%s</main>", "<div>%s</div>", "<div class='page has-sidebar comments-open'><article>%s</article></div>",
+    "<div id=no-sidebar>%s</div>"])
+@pytest.mark.parametrize("paragraphs", [1, 3, 40])
+def test_text_around_a_long_section_stays(around, paragraphs):
+    texts = ["Title", "A lead, as long as any other paragraph here.", *["One more paragraph, as long as the lead is."] * paragraphs]
+    section = "".join(f"<p>{t}</p>" for t in texts[2:])
+    page = PAGE % around % f"<h1>{texts[0]}</h1><p>{texts[1]}</p><section>{section}</section>"
+    assert html_text.main_text(page) == "\n".join(texts)
+
+
+def test_short_lists_outside_the_article_go():
+    links = "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(200))
+    story = "<p>A paragraph of the story, with marks, and of some length.</p>" * 3
+    found = html_text.main_text(PAGE % f"<div><ul>{links}</ul></div><div><section>{story}</section></div>")
+    assert found.count("story") == 3 and "Page" not in found
+
+
 def test_extracted_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE % "<p>Some text, here.</p>", "old"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")

@@ -1,16 +1,18 @@
 """Uniform shuffle into shards of exact sizes.
 
-Rows fall into parts by a hash of their content. One count per part reaches the
-Spark driver, which draws how many rows each part sends to each cell (a slice of
-a shard) from the multivariate hypergeometric distribution: the law that a full
-random permutation would follow. Each part permutes its rows and deals them out
-by those counts; each cell permutes what it receives. Every row's place is then
-known without another count, and shard sizes are exact by construction.
-
-Order comes from seeded hashes of whole rows, so a task that runs again deals
-its rows as before. Parts and cells number at most ``MAX_PARTS`` (plus one cell
-per shard), which bounds the matrix; rows per task grow with the input and are
-sorted on disk where memory ends.
+The rows are stored once with a unique number each; parts are runs of stored rows.
+The row counts of the stored partitions reach the Spark driver, which draws how many
+rows each part sends to each cell (a slice of a shard) from the multivariate
+hypergeometric distribution: the law that a full random permutation would follow.
+Each part deals its rows out by those counts in random order; each cell permutes
+what it receives. Every row's place is then known without another count, and shard
+sizes are exact by construction.
+
+Order comes from seeded draws and hashes of the row numbers. So equal rows are
+shuffled like all others, and a task that runs again deals its rows as before.
+Parts number at most ``MAX_PARTS`` and cells as many (plus one per shard), which
+bounds the matrix; rows per task grow with the input and are sorted on disk where
+memory ends.
 
 Edge cases: nulls and empty texts are values like any other; equal rows get
 different slots. With fewer rows than shards, some shards are empty. Input
@@ -19,13 +21,18 @@ columns named ``shard`` or ``slot`` are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from logsignal.session import scratch_path, ship_package
 
 MAX_PARTS = 2000
 ROWS_PER_PART = 1_000_000
+PLACE_BITS = 33  # a row number holds the stored partition, and the row's place in it in the lower bits
 
 
 def deal_counts(part_rows: list[int], cell_rows: np.ndarray, seed: int) -> np.ndarray:
@@ -65,31 +72,43 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11) -> DataFra
     Shard sizes differ by at most one row.
     """
     spark = rows.sparkSession
-    rows = rows.drop("shard", "slot")
-    hashed = [F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()]
-    rows = rows.withColumn("_order", F.xxhash64(F.lit(seed), *hashed))
-    total = rows.count()
-    parts = min(MAX_PARTS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_PART)))
-    rows = rows.withColumn("_part", F.pmod("_order", F.lit(parts)).cast("int"))
-    found = {r["_part"]: r["count"] for r in rows.groupBy("_part").count().collect()}
-
-    slices = -(-parts // shards)
+    ship_package(spark)
+    path = scratch_path(spark, "numbered-rows")
+    rows.drop("shard", "slot").coalesce(MAX_PARTS // 2).withColumn(
+        "_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = dict(rows.groupBy(F.shiftright("_row", PLACE_BITS)).count().collect())
+    total = sum(found.values())
+    part_size = max(ROWS_PER_PART, -(-2 * total // MAX_PARTS))
+    part_rows, first_part = [], np.zeros(max(found, default=0) + 1, dtype=np.int64)
+    for partition, n in sorted(found.items()):
+        first_part[partition] = len(part_rows)
+        part_rows += [min(part_size, n - start) for start in range(0, n, part_size)]
+
+    tasks = min(MAX_PARTS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_PART)))
+    slices = -(-tasks // shards)
     shard_rows = [total // shards + (s < total % shards) for s in range(shards)]
-    cells = [(s, total_s // slices + (c < total_s % slices)) for s, total_s in enumerate(shard_rows) for c in range(slices)]
-    cell_rows = np.array([n for _, n in cells])
+    cell_rows = np.array([n // slices + (c < n % slices) for n in shard_rows for c in range(slices)])
     first_slot = np.concatenate([[0], np.cumsum(cell_rows)[:-1]]) - np.repeat(
         np.concatenate([[0], np.cumsum(shard_rows)[:-1]]), slices)
-    counts = deal_counts([found.get(p, 0) for p in range(parts)], cell_rows, seed)
-    deals = spark.createDataFrame(
-        [(p, row.tolist()) for p, row in enumerate(np.cumsum(counts, axis=1))],
-        T.StructType([T.StructField("_part", T.IntegerType()), T.StructField("_upto", T.ArrayType(T.LongType()))]))
-
-    dealt = rows.withColumn("_at", F.row_number().over(Window.partitionBy("_part").orderBy(
-        F.xxhash64(F.lit(seed + 1), "_order"), "_order")))
-    # The number of running totals below a row's place is the cell it goes to.
-    dealt = dealt.join(F.broadcast(deals), "_part").withColumn(
-        "_cell", F.size(F.filter("_upto", lambda upto: upto < F.col("_at")))).drop("_upto", "_at", "_part")
-    again = F.row_number().over(Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed + 2), "_order"), "_order"))
-    starts = F.array(*[F.lit(int(n)) for n in first_slot]) if total else F.array(F.lit(0))
+    counts = deal_counts(part_rows, cell_rows, seed)
+
+    def deal(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        last, cells = -1, None
+        for numbers in batches:
+            number = numbers.to_numpy()
+            place = number & ((1 << PLACE_BITS) - 1)
+            part = first_part[number >> PLACE_BITS] + place // part_size
+            dealt = np.zeros(len(number), dtype=np.int32)
+            for p in np.unique(part):
+                if p != last:
+                    last, cells = p, np.repeat(np.arange(counts.shape[1], dtype=np.int32), counts[p])
+                    np.random.default_rng([seed, p]).shuffle(cells)
+                dealt[part == p] = cells[place[part == p] % part_size]
+            yield pd.Series(dealt)
+
+    dealt = rows.withColumn("_cell", F.pandas_udf(deal, "int")("_row"))
+    again = F.row_number().over(Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed + 2), "_row"), "_row"))
+    starts = F.array(*[F.lit(int(n)) for n in first_slot])
     return dealt.withColumn("slot", (F.get(starts, F.col("_cell")) + again - 1).cast("long")).withColumn(
-        "shard", F.floor(F.col("_cell") / slices).cast("int")).drop("_cell", "_order")
+        "shard", F.floor(F.col("_cell") / slices).cast("int")).drop("_cell", "_row")

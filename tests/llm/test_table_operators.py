@@ -88,6 +88,16 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark, n, shards):
     assert sorted(r.doc_id for r in placed) == sorted(i % 900 for i in range(n))
 
 
+def test_equal_rows_spread_over_the_shards(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id")).alias("doc_id"))
+    placed = sharding.shuffle_into_shards(rows, 10).orderBy("shard", "slot").collect()
+    copies = [r.shard for r in placed if r.doc_id == -1]
+    assert all(60 < copies.count(s) < 140 for s in range(10))
+    # One row in four is a copy, so one neighbouring pair in sixteen holds two.
+    together = sum(a.doc_id == b.doc_id == -1 for a, b in zip(placed, placed[1:], strict=False))
+    assert together == pytest.approx(250, abs=70)
+
+
 def test_dealt_counts_follow_the_hypergeometric_law():
     cells, parts = np.array([30, 50, 20]), [40, 60]
     draws = np.array([sharding.deal_counts(parts, cells, seed) for seed in range(3000)])

@@ -1,22 +1,22 @@
 """Language-model scores of documents, computed with joins.
 
 The model is a word-pair model with stupid backoff, counted on the corpus itself:
-a word that follows its predecessor at least ``min_count`` times in the corpus
-scores ``count(pair) / count(predecessor)``, any other word scores ``0.4 *
-count(word) / words in the corpus``. A document's score is the sum of the
-logarithms.
-
-The sum is split so that every n-gram adds its own term: a word the logarithm of
-its count, a frequent pair the difference to its backoff, and each word a
-constant. Scoring is then one join of the documents' exploded n-grams with a
-table of terms, both partitioned by the hashed n-gram, and one sum per document.
+a word scores ``count(pair) / count(predecessor)``. Every pair of the corpus has
+been counted, so only a document's first word backs off, to ``0.4 * count(word) /
+words in the corpus``. A document's score is the sum of the logarithms.
+
+The sum is split so that every n-gram adds its own term, the logarithm of its
+count: pairs add it, predecessors take it off. N-grams that occur once have the
+logarithm 0, so the table of terms is exact without them. Scoring is then one join
+of the documents' exploded n-grams with that table, both partitioned by the hashed
+n-gram, and one sum per document.
 The most frequent n-grams (``broadcast_grams`` at most) are looked up in the tasks
 that read the texts: they are most of the rows and all of the hot keys. The same
 tasks hold a bitmap of fixed size with the places of the other n-grams that have
 a term, and leave out of the join those that surely have none.
 
-Words are compared as written and hashed to 31 bits; the counts of words that
-collide are merged. Edge cases: a text without words, or a null text, has no
+Words are compared as written; words and pairs have 64-bit keys, hashes of 63 bits
+with the sign left free. Edge cases: a text without words, or a null text, has no
 words, score 0 and a null mean. Rows with equal ids are scored as one document;
 rows without an id count in the tables but get no score.
 """
@@ -28,55 +28,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsignal.llm.text import TextBlock, per_row, text_blocks
-from logsignal.session import free_finished_shuffles, remove_scratch, scratch_path, ship_package
+from logsignal.llm.text import TextBlock, mixed, per_row, text_blocks
+from logsignal.session import free_finished_shuffles, scratch_path, ship_package
 
 BACKOFF = 0.4
-WORD_BITS = 31
 PLACE_BITS = 27  # the bitmap of n-grams with a term has 2^27 bits, 16 MB
 
 
 def grams_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word keys, pair keys (0 for the first word of a row) and the word count before each row.
-
-    A word's key lies below 2^31; a pair's key holds its words' keys, the first one in the upper half.
-    """
+    """Word keys, pair keys (0 for the first word of a row) and the word count before each row."""
     starts, ends, before = block.words()
-    words = np.maximum((block.span_hash(starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64), 1)
+    hashed = block.span_hash(starts, ends)
+    words = np.maximum((hashed >> np.uint64(1)).astype(np.int64), 1)
     pairs = np.zeros_like(words)
-    pairs[1:] = words[:-1] << 32 | words[1:]
+    pairs[1:] = np.maximum((mixed(hashed[:-1] * np.uint64(3) + hashed[1:]) >> np.uint64(1)).astype(np.int64), 1)
     pairs[before[:-1][before[:-1] < before[1:]]] = 0
     return words, pairs, before
 
 
 def gram_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(gram, n)``: how often every word and word pair occurs in the corpus."""
+    """``(gram, n)``: how often every word and word pair occurs in the corpus; gram 0 counts all words."""
 
     def count(batches):
         for batch in batches:
-            keys = []
+            keys, n_words = [], 0
             for block in text_blocks(batch.column(0)):
                 words, pairs, _ = grams_of(block)
                 keys += [words, pairs[pairs != 0]]
-            if keys:
+                n_words += len(words)
+            if n_words:
                 gram, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], names=["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(gram, 0)), pa.array(np.append(n, n_words))], names=["gram", "n"])
 
     ship_package(documents.sparkSession)
     return documents.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def gram_terms(counts: DataFrame, corpus_words: int, min_count: int) -> DataFrame:
-    """``(gram, n, term)``: what each occurrence of a word or frequent pair adds to a document's score."""
-    words = counts.filter(F.col("gram") < 1 << 32)
-    pairs = counts.filter((F.col("gram") >= 1 << 32) & (F.col("n") >= min_count)).select(
-        "gram", "n", F.shiftright("gram", 32).alias("first"), F.col("gram").bitwiseAND(F.lit((1 << 32) - 1)).alias("second"))
-    pairs = pairs.join(words.select(F.col("gram").alias("first"), F.col("n").alias("n_first")), "first").join(
-        words.select(F.col("gram").alias("second"), F.col("n").alias("n_second")), "second")
-    term = F.ln(F.col("n") / F.col("n_first")) - F.ln(BACKOFF * F.col("n_second") / F.lit(corpus_words))
-    return words.filter("n > 1").select("gram", "n", F.ln("n").alias("term")).unionByName(pairs.select("gram", "n", term.alias("term")))
-
-
 def frequent_terms(terms: DataFrame, limit: int) -> tuple[int, np.ndarray, np.ndarray]:
     """The terms of the at most ``limit`` most frequent n-grams, and the count from which they are taken."""
     level = F.floor(8 * F.log2("n")).cast("int")
@@ -107,19 +94,16 @@ def may_have_term(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
 
 
-def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_count: int = 2,
+def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     broadcast_grams: int = 500_000) -> DataFrame:
     """``(<id_col>, n_words, log_score, mean_log_score)`` of every document."""
     spark = documents.sparkSession
-    counts_path, terms_path = scratch_path(spark, "gram-counts"), scratch_path(spark, "gram-terms")
-    # Pairs under the least count never score, so only their words are kept.
-    gram_counts(documents, text_col).filter((F.col("gram") < 1 << 32) | (F.col("n") >= min_count)).write.parquet(counts_path)
+    path = scratch_path(spark, "gram-terms")
+    gram_counts(documents, text_col).filter("n > 1 or gram = 0").withColumn("term", F.ln("n")).write.parquet(path)
     free_finished_shuffles(spark)
-    counts = spark.read.parquet(counts_path)
-    corpus_words = counts.filter(F.col("gram") < 1 << 32).agg(F.sum("n")).first()[0] or 1
-    gram_terms(counts, corpus_words, min_count).write.parquet(terms_path)
-    remove_scratch(spark, counts_path)
-    terms = spark.read.parquet(terms_path)
+    stored = spark.read.parquet(path)
+    corpus_words = stored.filter("gram = 0").agg(F.sum("n")).first()[0] or 1
+    terms = stored.filter("gram <> 0")
     least, known, known_terms = frequent_terms(terms, broadcast_grams)
     rare = terms.filter(F.col("n") < least).select("gram", "term")
     bitmap = places_of(rare)
@@ -131,19 +115,23 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
             for block in text_blocks(batch.column(1)):
                 words, pairs, before = grams_of(block)
                 n_words = np.diff(before)
-                score = constant * n_words
+                score = constant * (n_words > 0)
+                # Each word but the last is a predecessor; the first one also scores by its own count.
+                sign, filled = np.full(len(words), -1.0), np.flatnonzero(n_words)
+                sign[before[filled]] += 1
+                sign[before[filled + 1] - 1] += 1
                 rows, rest = np.repeat(np.arange(block.rows), n_words), []
-                for keys in (words, pairs):
+                for keys, factor in ((words, sign), (pairs, np.where(pairs != 0, 1.0, 0.0))):
                     place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
                     hit = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-                    score = score + (per_row(np.where(hit, known_terms[place], 0.0), before) if len(known) else 0.0)
-                    left = np.flatnonzero(~hit & (keys != 0))
+                    score = score + (per_row(np.where(hit, factor * known_terms[place], 0.0), before) if len(known) else 0.0)
+                    left = np.flatnonzero(~hit & (factor != 0))
                     left = left[may_have_term(bitmap, keys[left])]
-                    rest.append((rows[left], keys[left]))
-                row, gram = (np.concatenate(x) for x in zip(*rest, strict=True))
+                    rest.append((rows[left], keys[left], factor[left]))
+                row, gram, factor = (np.concatenate(x) for x in zip(*rest, strict=True))
                 ids = batch.column(0)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row + block.first_row)), pa.array(gram), pa.nulls(len(row), pa.float64()),
+                    [ids.take(pa.array(row + block.first_row)), pa.array(gram), pa.array(factor),
                      pa.nulls(len(row), pa.int64())], names=["id", "gram", "score", "words"])
                 # One row per text with what is known already; its key is negative and matches no term.
                 yield pa.RecordBatch.from_arrays(
@@ -152,7 +140,9 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     rows = documents.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_col)
     grams = rows.mapInArrow(explode, "id long, gram long, score double, words long")
+    # An n-gram's score column holds the factor of its term.
+    score = F.when(F.col("gram") < 0, F.col("score")).otherwise(F.col("score") * F.coalesce("term", F.lit(0.0)))
     scored = grams.join(rare, "gram", "left").groupBy("id").agg(
-        F.sum("words").alias("n_words"), F.sum(F.coalesce("score", "term")).alias("log_score"))
+        F.sum("words").alias("n_words"), F.sum(score).alias("log_score"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))

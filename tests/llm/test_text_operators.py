@@ -159,7 +159,7 @@ def test_language_model_scores(documents, texts, broadcast_grams):
     assert found.keys() == texts.keys()
     for i, t in words.items():
         pairs = zip([None, *t], t, strict=False)
-        score = sum(math.log(two[p] / one[p[0]]) if two[p] >= 2 else math.log(0.4 * one[p[1]] / one.total()) for p in pairs)
+        score = sum(math.log(two[p] / one[p[0]]) if two[p] else math.log(0.4 * one[p[1]] / one.total()) for p in pairs)
         assert found[i].n_words == len(t) and found[i].log_score == pytest.approx(score, abs=1e-6)
 
 

@@ -78,7 +78,9 @@ def test_services_of_one_rhythm_share_a_group(spark):
     day = [(f"day{i}", h, 100 + i) for i in range(8) for h in range(8, 18)]
     night = [(f"night{i}", h, 50 + i) for i in range(8) for h in (22, 23, 0, 1, 2)]
     rows = spark.createDataFrame([*day, *night, ("odd", 20, 500), ("rare", 3, 5)], "service string, hour int, query long")
-    found = {r["service"]: (r["rhythm"], r["fits_none"]) for r in rhythm_groups(rows, groups=3).collect()}
-    assert "rare" not in found and found["odd"][1]
+    placed = rhythm_groups(rows, groups=3).collect()
+    found = {r["service"]: (r["rhythm"], r["fits_none"]) for r in placed}
+    assert len(placed) == len(found) == 18 and found["odd"][1] and found["rare"][1]
+    assert [r["service"] for r in placed if r["few_queries"]] == ["rare"]
     assert len({found[f"day{i}"] for i in range(8)}) == len({found[f"night{i}"] for i in range(8)}) == 1
     assert found["day0"] != found["night0"]

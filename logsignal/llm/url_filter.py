@@ -6,9 +6,9 @@ labelled examples from which the trees learn to judge the others by lexical
 features: lengths, depth, digits, entropy, parameters, and how URLs with the
 same host suffix and the same first directory were judged.
 
-Everything runs on SQL functions and Spark ML. At most ``sample_rows`` labelled
-URLs, those with the smallest hashes, are used to fit the trees; the suffix and
-directory statistics come from the same sample.
+Everything runs on SQL functions and Spark ML. At most ``sample_rows`` different
+labelled URLs, those with the smallest hashes, are used to fit the trees; the suffix
+and directory statistics come from all labelled rows.
 
 Edge cases: a null URL, or one without ``://``, has an empty host and path, fits
 no rule and is judged by the trees. Unless the rules give examples of both
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.llm.columns import ascii_lower
-from logsignal.session import cut_lineage
+from logsignal.session import scratch_path
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 RESULTS = ["host", "path", "rule", "verdict"]
@@ -53,6 +53,11 @@ def matching_rule(rules=RULES):
     return rule, verdict
 
 
+def _groups() -> dict:
+    """The host's last label and the path's first directory."""
+    return {"suffix": F.substring_index("host", ".", -1), "directory": F.regexp_extract("path", "^/([^/]*)/", 1)}
+
+
 def lexical_features(pages: DataFrame, url_col: str) -> DataFrame:
     """Add the ``LEXICAL`` features, the host's last label and the path's first directory."""
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -73,13 +78,18 @@ def lexical_features(pages: DataFrame, url_col: str) -> DataFrame:
         "parameters": F.when(F.instr(url, "?") > 0, 1 + size - without(url, "&")).otherwise(0),
         "secure": F.startswith(url, F.lit("https:")).cast("int"), "entropy": F.when(size > 0, entropy).otherwise(0.0),
     }
-    return pages.withColumns({k: v.cast("double") for k, v in numbers.items()} | {
-        "suffix": F.substring_index("host", ".", -1), "directory": F.regexp_extract("path", "^/([^/]*)/", 1)})
+    return pages.withColumns({k: v.cast("double") for k, v in numbers.items()} | _groups())
+
 
+def _blocked_shares(labelled: DataFrame, column: str) -> DataFrame:
+    """How often each value of ``column`` was blocked, drawn toward one half where it is rare.
 
-def _blocked_shares(sample: DataFrame, column: str) -> DataFrame:
-    """How often each value of ``column`` was blocked, drawn toward one half where it is rare."""
-    return sample.groupBy(column).agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias(f"{column}_blocked"))
+    The table is stored, so Spark knows its size when it plans the joins with it.
+    """
+    path = scratch_path(labelled.sparkSession, f"{column}-shares")
+    labelled.groupBy(_groups()[column].alias(column)).agg(
+        ((F.sum((F.col("_by_rule") == "block").cast("double")) + 1) / (F.count("*") + 2)).alias(f"{column}_blocked")).write.parquet(path)
+    return labelled.sparkSession.read.parquet(path)
 
 
 def judge_urls(pages: DataFrame, url_col: str = "url", rules=RULES, sample_rows: int = 20_000, trees: int = 10,
@@ -88,7 +98,8 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules=RULES, sample_rows:
     source = pages.drop(*[c for c in RESULTS if c != url_col])
     rule, by_rule = matching_rule(rules)
     ruled = with_host_and_path(source, url_col).withColumns({"rule": rule, "_by_rule": by_rule})
-    picked = ruled.filter("_by_rule is not null").select(url_col, "host", "path", "_by_rule").orderBy(
+    decided = ruled.filter("_by_rule is not null").select(url_col, "host", "path", "_by_rule")
+    picked = decided.distinct().orderBy(
         F.xxhash64(url_col), url_col).limit(sample_rows)
     labelled = lexical_features(picked, url_col).withColumn(
         "label", (F.col("_by_rule") == "block").cast("double")).persist()
@@ -96,9 +107,7 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules=RULES, sample_rows:
         if labelled.select("label").distinct().count() < 2:
             return ruled.select(*source.columns, "host", "path", "rule",
                                 F.coalesce("_by_rule", F.lit("allow")).alias("verdict"))
-        # At most sample_rows values each, so both tables are small.
-        suffixes = F.broadcast(cut_lineage(_blocked_shares(labelled, "suffix")))
-        directories = F.broadcast(cut_lineage(_blocked_shares(labelled, "directory")))
+        suffixes, directories = _blocked_shares(decided, "suffix"), _blocked_shares(decided, "directory")
 
         def features(rows: DataFrame) -> DataFrame:
             known = rows.join(suffixes, "suffix", "left").join(directories, "directory", "left").fillna(0.5, LEARNED)

@@ -48,6 +48,17 @@ def test_trees_follow_their_labels(spark):
     assert not wrong
 
 
+def test_all_labelled_rows_count_for_directories(spark):
+    """Directories outside the small sample, and URLs with many copies."""
+    def urls(hosts):  # hosts of the same letters, so that only the directory tells
+        return [f"http://{hosts[i % 2]}.com/d{i}/p" for i in range(100, 400)]
+
+    pages = spark.createDataFrame([(u,) for u in urls(["abc", "acb"]) * 50 + urls(["bca", "bca"])], "url string")
+    judged = url_filter.judge_urls(pages, rules=(("abc.com/", "block"), ("acb.com/", "allow")), sample_rows=60)
+    found = {r.path: r.verdict for r in judged.filter("rule is null").collect()}
+    assert found == {f"/d{i}/p": "allow" if i % 2 else "block" for i in range(100, 400)}
+
+
 def test_urls_without_examples_are_allowed(spark):
     pages = spark.createDataFrame([("http://a.b/",), (None,)], "url string")
     assert {r.verdict for r in url_filter.judge_urls(pages).collect()} == {"allow"}

@@ -7,10 +7,8 @@ returns texts or spans, its job returns their sizes and checksums.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +83,4 @@ def encoded_documents(spark: SparkSession, base_dir: str, rank_file: str | None
     ``rank_file`` defaults to a multilingual vocabulary in the folder that TOKENIZER_DIR names.
     """
     vocabulary = byte_bpe.read_vocabulary(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode_texts(documents, vocabulary).select("doc_id", "token_ids")
-
-    @F.pandas_udf("string")
-    def ids_digest(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
-
-    return byte_bpe.decode_tokens(encoded, vocabulary).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip_digests(read_table(spark, base_dir, "documents"), vocabulary)

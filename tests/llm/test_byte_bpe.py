@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import struct
 
 import pytest
 import tiktoken
@@ -54,6 +56,15 @@ def test_stored_documents(spark, rank_lines, direct):
         assert row.token_ids == direct.encode_ordinary(row.text or "")
 
 
+def test_round_trip_digests(spark, rank_lines, direct):
+    texts = dict(enumerate(made_up_texts()))
+    rows = spark.createDataFrame(list(texts.items()), "n_tokens long, text string").coalesce(2)
+    for i, n, ids_sum, bytes_sum in byte_bpe.round_trip_digests(rows.withColumnRenamed("n_tokens", "id"), rank_lines, "id").collect():
+        ids = direct.encode_ordinary(texts[i] or "")
+        assert n == len(ids) and ids_sum == hashlib.sha256(struct.pack(f"<{n}I", *ids)).hexdigest()
+        assert bytes_sum == hashlib.sha256((texts[i] or "").encode()).hexdigest()
+
+
 def test_odd_ids(spark, rank_lines, direct):
     split = direct.encode_ordinary("語")[:1] if len(direct.encode_ordinary("語")) > 1 else direct.encode_ordinary("👩")[:1]
     lists = [None, [], [None, -4, 10**9], direct.encode_ordinary("ab "), split]

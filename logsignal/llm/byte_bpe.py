@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -55,6 +56,7 @@ class Vocabulary:
 
     def tokenizer(self):
         """The encoder: splits words, numbers, signs and white space, then merges inside each piece."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs tasks side by side already
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         shown = byte_characters()

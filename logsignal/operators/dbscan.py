@@ -108,13 +108,15 @@ def _linked_components(core: DataFrame, pairs: DataFrame, side: float, eps2: flo
     return found
 
 
-def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str = "service") -> DataFrame:
-    """``(key, x, y, cluster, kind)`` with kind ``core``, ``border`` or ``noise``."""
-    side = eps / (2.0 * math.sqrt(2.0)) * (1.0 - 1e-9)
-    eps2 = eps * eps
-    finite = is_finite(F.col("x")) & is_finite(F.col("y"))
-    base = points.select(key, "x", "y")
-    distinct = base.filter(finite).groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("kmin"))
+def cell_side(eps: float) -> float:
+    """Cells so small that all points of two touching cells lie within ``eps``."""
+    return eps / (2.0 * math.sqrt(2.0)) * (1.0 - 1e-9)
+
+
+def points_with_core(points: DataFrame, eps: float, min_samples: int, key: str) -> DataFrame:
+    """Every different finite point with its cell, and whether enough points lie within ``eps``."""
+    side, eps2 = cell_side(eps), eps * eps
+    distinct = points.filter(is_finite(F.col("x")) & is_finite(F.col("y"))).groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"), F.min(key).alias("kmin"))
     cells = distinct.select(
         "x", "y", "w", "kmin",
         F.floor(F.col("x") / F.lit(side)).cast("long").alias("cx"),
@@ -136,7 +138,31 @@ def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str =
     ring_w = ring_pairs.filter(close).groupBy("x", "y").agg(F.sum("qw").alias("rw"))
     cells = cells.join(ring_w, ["x", "y"], "left").withColumn(
         "core", (F.col("bw") + F.coalesce(F.col("rw"), F.lit(0))) >= min_samples)
-    cells = cut_lineage(cells)
+    return cut_lineage(cells)
+
+
+def near_points(points: DataFrame, saved: DataFrame, eps: float) -> DataFrame:
+    """The different ``(x, y)`` among ``points`` with any of ``saved`` within ``eps``."""
+    def with_cell(rows: DataFrame) -> DataFrame:
+        side = F.lit(cell_side(eps))
+        return rows.filter(is_finite(F.col("x")) & is_finite(F.col("y"))).select("x", "y").distinct().select(
+            "x", "y", F.floor(F.col("x") / side).cast("long").alias("cx"), F.floor(F.col("y") / side).cast("long").alias("cy"))
+
+    asked, known = with_cell(points), with_cell(saved).select(_cell_id(F.col("cx"), F.col("cy")).alias("ncell"), F.col("x").alias("qx"), F.col("y").alias("qy"))
+    touching = _shifted(asked, _offsets(-1, 1, False), ["x", "y"]).join(known.select("ncell").distinct(), "ncell", "left_semi").select("x", "y").distinct()
+    rest = asked.join(touching, ["x", "y"], "left_anti")
+    close = ((F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2) <= F.lit(eps * eps)
+    ring = _shifted(rest, _offsets(-3, 3, True), ["x", "y"]).join(known, "ncell").filter(close).select("x", "y").distinct()
+    return touching.unionByName(ring)
+
+
+def dbscan(points: DataFrame, eps: float = 0.6, min_samples: int = 3, key: str = "service") -> DataFrame:
+    """``(key, x, y, cluster, kind)`` with kind ``core``, ``border`` or ``noise``."""
+    side, eps2 = cell_side(eps), eps * eps
+    finite = is_finite(F.col("x")) & is_finite(F.col("y"))
+    close = ((F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2) <= F.lit(eps2)
+    base = points.select(key, "x", "y")
+    cells = points_with_core(base, eps, min_samples, key)
 
     core = cells.filter("core")
     core_cells = cut_lineage(core.select("cell", "cx", "cy").distinct())

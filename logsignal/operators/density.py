@@ -46,7 +46,11 @@ class GaussianModel:
 
     @classmethod
     def load(cls, spark: SparkSession, target: str) -> "GaussianModel":
-        rows = sorted(spark.read.parquet(target).collect(), key=lambda r: r.feature)
+        return cls.from_parameters(spark.read.parquet(target))
+
+    @classmethod
+    def from_parameters(cls, table: DataFrame) -> "GaussianModel":
+        rows = sorted(table.collect(), key=lambda r: r.feature)
         return cls(tuple(r.feature for r in rows), int(rows[0].n) if rows else 0,
                    tuple(r.mean for r in rows), tuple(r.variance for r in rows))
 

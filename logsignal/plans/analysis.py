@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.operators import features as feat
-from logsignal.operators import profile, rollup
+from logsignal.operators import detectors, profile, rollup
 from logsignal.operators.density import GaussianModel, single_gaussian_fit
 from logsignal.plans.stats import frame
-from logsignal.session import scratch_path
+from logsignal.session import cut_lineage, scratch_path
 from logsignal.sources.tables import read_table
 
 WEEK_OF_FIVE_MINUTES = (300, 2016)
@@ -124,6 +124,13 @@ def score_saved(spark: SparkSession, base_dir: str, model_table: str, epsilon: f
     return model.transform(points(spark, base_dir), epsilon).select("service", "x", "y", "density", "is_outlier")
 
 
+def vote_with_saved_models(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Train the detectors on statistics over log_entries, store them, and let the stored ones judge the exported services."""
+    store = store or scratch_path(spark, "detectors")
+    detectors.store_detectors(cut_lineage(entry_points(spark, base_dir)), store)
+    return detectors.detector_votes(spark, points(spark, base_dir), store)
+
+
 def gmm_single_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The one-component full-covariance mixture: weight 1, mean vector, covariance (+1e-6 diagonal)."""
     g = single_gaussian_fit(points(spark, base_dir))

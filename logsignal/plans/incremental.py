@@ -1,84 +1,50 @@
 """Repeated batch runs that merge newly arrived log files into a stored interval table.
 
-State lives under one folder on shared storage:
-
-* ``deltas/run=<id>``: the service interval counts of the files a run took;
-* ``files/run=<id>``: the source files that run took, written after its deltas,
-  so a run counts only once both exist (a crashed run is ignored and its
-  files are taken again);
-* ``current/run=<id>``: the merged table as of that run. Each run writes its own, so
-  tables that earlier runs returned stay readable.
-
-A run takes only source files absent from ``files`` (an anti join), so a rerun
-over processed files changes nothing. The merged table is the sum of the
-committed deltas by (seconds, service); in any grouping or order of runs it
-equals the interval table computed from all files at once.
+State lives under one folder on shared storage: the interval table (see
+:class:`logsignal.sinks.published.KeyedCounts`) the source files that have been
+counted, and their bad lines. All change together when a run publishes its manifest, so a run that
+stops half-way counts nothing, and its files are taken again.
+
+A run takes only source files that are not among them (an anti join), so a rerun over
+processed files changes nothing. In any grouping or order of runs the table equals the
+one computed from all files at once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsignal.functions.counters import entry_counters
-from logsignal.operators.rollup import COUNTERS, service_intervals
+from logsignal.operators.rollup import service_intervals
 from logsignal.sources.json_logs import parse_json_lines
 from logsignal.sources.quarantine import bad_lines
+from logsignal.streaming.intervals import interval_store
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def committed_files(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    path = f"{state_dir}/files"
-    return spark.read.parquet(path) if _exists(spark, path) else None
-
-
-def merged_intervals(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Sum of the deltas of committed runs, by (seconds, service)."""
-    files = committed_files(spark, state_dir)
-    if files is None:
-        return None
-    runs = files.select("run").distinct()
-    deltas = spark.read.parquet(f"{state_dir}/deltas").join(runs, "run", "left_semi")
-    return deltas.groupBy("seconds", "service").agg(*[F.sum(c).alias(c) for c in COUNTERS])
+FILE_SCHEMA = "source_file STRING"
+BAD_SCHEMA = "source_table STRING, line_id BIGINT, source_file STRING, line_no BIGINT, reason STRING"
 
 
-def run_once(lines: DataFrame, state_dir: str, interval_seconds: int = 300, run_id: str | None = None) -> DataFrame:
+def run_once(lines: DataFrame, state_dir: str, interval_seconds: int = 300) -> DataFrame:
     """Merge the counts of the not yet processed files among ``lines`` into the stored table.
 
     ``lines`` has ``line_id, source_file, line_no, line``. Returns the merged table.
     """
-    spark = lines.sparkSession
-    state_dir = state_dir.rstrip("/")
-    run_id = run_id or uuid.uuid4().hex
-    done = committed_files(spark, state_dir)
-    new_lines = lines if done is None else lines.join(done.select("source_file"), "source_file", "left_anti")
-    parsed = parse_json_lines(new_lines, keep=("line_id", "source_file", "line_no"))
-    parsed = parsed.persist()
-    try:
-        new_files = new_lines.select("source_file").distinct().withColumn("run", F.lit(run_id))
-        if new_files.limit(1).count() > 0:
-            writer_opts = {"partitionOverwriteMode": "dynamic"}
-            good = parsed.filter(F.col("reason").isNull())
-            deltas = service_intervals(entry_counters(good, interval_seconds))
-            deltas.withColumn("run", F.lit(run_id)).write.mode("overwrite").options(**writer_opts) \
-                .partitionBy("run").parquet(f"{state_dir}/deltas")
-            bad_lines(parsed, "log_lines").withColumn("run", F.lit(run_id)).write.mode("overwrite") \
-                .options(**writer_opts).partitionBy("run").parquet(f"{state_dir}/quarantine")
-            new_files.write.mode("overwrite").options(**writer_opts).partitionBy("run").parquet(f"{state_dir}/files")
-    finally:
-        parsed.unpersist()
-    merged = merged_intervals(spark, state_dir)
-    if merged is None:
-        return spark.createDataFrame([], "seconds BIGINT, service STRING, query BIGINT, check_error BIGINT, "
-                                         "quota_error BIGINT, status_error BIGINT")
-    current = f"{state_dir}/current/run={uuid.uuid4().hex}"
-    merged.write.parquet(current)
-    return spark.read.parquet(current)
+    store = interval_store(lines.sparkSession, state_dir)
+    new_lines = lines.join(store.folder.rows("files", FILE_SCHEMA), "source_file", "left_anti")
+    new_files = new_lines.select("source_file").distinct()
+    if not new_files.isEmpty():
+        parsed = parse_json_lines(new_lines, keep=("line_id", "source_file", "line_no")).persist()
+        try:
+            number, content = store.folder.manifest()
+            content = store.folder.with_rows(content, "files", new_files, FILE_SCHEMA)
+            content = store.folder.with_rows(content, "bad_lines", bad_lines(parsed, "log_lines"), BAD_SCHEMA)
+            store.add(service_intervals(entry_counters(parsed.filter(F.col("reason").isNull()), interval_seconds)), number, content)
+        finally:
+            parsed.unpersist()
+    return store.table()
+
+
+def quarantined(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The unusable lines of all counted files."""
+    return interval_store(spark, state_dir).folder.rows("bad_lines", BAD_SCHEMA)

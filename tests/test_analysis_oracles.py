@@ -25,6 +25,7 @@ JOBS = {
     "gmm_single_fit": (analysis.gmm_single_fit, STATS),
     "gmm_single_score": (analysis.gmm_single_score, STATS),
     "logs_to_anomalous_services": (analysis.logs_to_anomalous_services, ["log_entries"]),
+    "vote_with_saved_models": (analysis.vote_with_saved_models, ["log_entries"] + STATS),
     "score_with_saved_model": (analysis.score_with_saved_model, ["log_entries"] + STATS),
 }
 

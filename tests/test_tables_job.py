@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from logsignal import batch
 from logsignal.operators import rollup
 from logsignal.plans import exports, tables_job
 from logsignal.plans.incremental import run_once
 from logsignal.plans.tables_job import OutputTables, lines_to_tables
 from logsignal.session import scratch_path
+from logsignal.sinks.published import PublishedFolder, publish_tables, read_published
 from logsignal.sources.json_logs import ingest_json_logs
 from logsignal.sources.tables import scan_log_lines
 from logsignal.sources.text_logs import ingest_text_logs
@@ -27,10 +29,10 @@ def test_sink_entries_to_tables_writes_the_four_tables(spark, scale):
     stats = tables_job.sink_entries_to_tables(spark, base, out)
     entries = spark.read.parquet(f"{base}/log_entries.parquet")
     assert _rows(stats) == _rows(rollup.service_stats(entries))
-    t = tables_job.OutputTables.under(out)
-    assert _rows(spark.read.parquet(t.service_intervals)) == _rows(rollup.service_interval_table(entries))
-    assert _rows(spark.read.parquet(t.consumer_stats)) == _rows(rollup.consumer_stats(entries))
-    long_table = spark.read.parquet(t.entity_intervals)
+    t = tables_job.OutputTables(out)
+    assert _rows(read_published(spark, out, t.service_intervals)) == _rows(rollup.service_interval_table(entries))
+    assert _rows(read_published(spark, out, t.consumer_stats)) == _rows(rollup.consumer_stats(entries))
+    long_table = read_published(spark, out, t.entity_intervals)
     assert _rows(long_table) == _rows(rollup.entity_interval_long(rollup.entity_intervals(entries)))
     # Law: service query totals equal consumer query totals.
     totals = {r.entity_type: r.q for r in long_table.filter(F.col("field_name") == "query")
@@ -40,7 +42,7 @@ def test_sink_entries_to_tables_writes_the_four_tables(spark, scale):
     n_services = stats.count()
     again = tables_job.sink_entries_to_tables(spark, base, out)
     assert again.count() == n_services
-    assert spark.read.parquet(t.service_intervals).count() == rollup.service_interval_table(entries).count()
+    assert read_published(spark, out, t.service_intervals).count() == rollup.service_interval_table(entries).count()
 
 
 def test_log_files_and_text_files_to_tables(spark):
@@ -51,7 +53,7 @@ def test_log_files_and_text_files_to_tables(spark):
         got = job(spark, base, out)
         lines = spark.read.parquet(f"{base}/{table}.parquet").select("line_id", "line")
         assert _rows(got) == _rows(rollup.service_stats(ingest(lines)))
-        quarantine = spark.read.parquet(tables_job.OutputTables.under(out).quarantine)
+        quarantine = read_published(spark, out, "quarantine")
         assert quarantine.count() > 0
 
 
@@ -111,7 +113,63 @@ def test_log_files_on_disk_to_tables(spark, tmp_path):
     for i in range(2):  # made-up log files, one with a broken line
         (tmp_path / f"part{i}.json").write_text("\n".join(lines[3 * i:3 * i + 3] + ["{broken"] * i))
     found = scan_log_lines(spark, str(tmp_path / "*.json"))
-    out = OutputTables.under(scratch_path(spark, "from-files"))
+    out = OutputTables(scratch_path(spark, "from-files"))
     assert {r.service: r.query_sum for r in lines_to_tables(found, out).collect()} == {"s0": 3, "s1": 3}
     merged = run_once(found, scratch_path(spark, "incremental-files"))
     assert {r.service: r["query"] for r in merged.collect()} == {"s0": 3, "s1": 3}
+
+
+def made_up_log(folder, services):
+    folder.mkdir(exist_ok=True)
+    lines = ['{"timeUsec": "%d", "protoContent": {"serviceName": "%s", "operations": [{"consumerProjectId": "c"}]}}' % (10**12 + i, s)
+             for i, s in enumerate(services)]
+    for i, line in enumerate(lines):
+        (folder / f"{i}.json").write_text(line + "\n")
+
+
+def test_command_publishes_all_tables_or_none(spark, tmp_path, monkeypatch):
+    made_up_log(tmp_path / "a", ["s", "s", "t"])
+    made_up_log(tmp_path / "b", ["u"])
+    folder = scratch_path(spark, "command")
+
+    def totals():
+        return {(r.output_table, r.entity_name): r.query_sum for r in batch.table_totals(spark, out).collect()}
+
+    args = [folder, "--interval", "60", "--count", "3", "--service-stats", "stats"]
+    out = batch.main([str(tmp_path / "a" / "*.json"), *args])
+    first = totals()
+    assert first["stats", "s"] == first["consumer_field_stats_table", "c"] - 1 == 2 and len(first) == 8
+    assert read_published(spark, folder, "stats").filter("service = 's'").first().query_per_interval == pytest.approx(2 / 3)
+    # A run that ends between two tables changes none of them.
+    with monkeypatch.context() as m:
+        def broken(intervals):
+            raise OSError("made-up failure of the second table")
+
+        m.setattr(rollup, "service_rows", broken)
+        with pytest.raises(OSError):
+            batch.main([str(tmp_path / "b" / "*.json"), *args])
+    assert totals() == first
+    with pytest.raises(Exception):
+        publish_tables(PublishedFolder(spark, folder), {"stats": spark.range(1), "other": spark.range(1).selectExpr("raise_error('made up') as x")})
+    assert totals() == first
+    batch.main([str(tmp_path / "b" / "*.json"), *args])
+    assert {name for _, name in totals()} == {"u", "c"}
+
+
+@pytest.mark.parametrize("wrong", [["--interval", "0"], ["--count", "-1"], ["--interval", "x"]])
+def test_command_refuses_wrong_numbers(wrong):
+    with pytest.raises(SystemExit):
+        batch.arguments(["*.json", "out", *wrong])
+
+
+def test_second_writer_is_refused_and_old_versions_go(spark):
+    folder = PublishedFolder(spark, scratch_path(spark, "versions"), kept_versions=2)
+    number, content = folder.manifest()
+    for n in range(5):
+        publish_tables(folder, {"t": spark.range(n)})
+    with pytest.raises(RuntimeError):
+        folder.publish(number, content)
+    assert read_published(spark, folder.root, "t").count() == 4
+    assert len(folder._made) == 2
+    with pytest.raises(ValueError):
+        read_published(spark, folder.root, "missing")

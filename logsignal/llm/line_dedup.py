@@ -132,16 +132,17 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     finally:
         runs.close()
         remove_scratch(spark, path)
-    dropped = dropped.distinct().groupBy("id", "text_hash").agg(F.collect_list("at").alias("_dropped"))
+    dropped = dropped.distinct().groupBy("id", "text_hash").agg(F.collect_list("at").alias("places"))
 
-    text = _text(text_col)
-    joined = documents.withColumn("_hash", F.xxhash64(text)).join(
-        dropped.withColumnRenamed("id", "_id"), (F.col(id_col) == F.col("_id")) & (F.col("_hash") == F.col("text_hash")), "left")
+    # Rows travel in a struct, so no column of theirs can clash.
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    joined = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(_text(text_col)).alias("text_hash")).join(
+        dropped, ["id", "text_hash"], "left")
     # The outer transform binds the split lines once for the inner one.
     kept = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped"), lambda i: F.get(lines, i)), "\n"))
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places"), lambda i: F.get(lines, i)), "\n"))
     feeds = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n")))
     return joined.select(
-        *[documents[c] for c in documents.columns], (feeds + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        F.when(F.col("_dropped").isNull(), text).otherwise(F.get(kept, F.lit(0))).alias("kept_text"))
+        "row.*", (feeds + 1).cast("long").alias("n_lines"),
+        F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("n_dropped"),
+        F.when(F.col("places").isNull(), text).otherwise(F.get(kept, F.lit(0))).alias("kept_text"))

@@ -7,30 +7,27 @@ so a rerun or a lost task draws the same counts. The document is then repeated
 that many times (zero drops it) and all rows are shuffled globally.
 
 Edge cases: rows without a source form a source of their own. Rows with equal
-ids draw equal counts; rows without an id draw by their source alone. A source
-missing from ``weights`` has weight zero. Without rows the result is empty. An
-input column named ``copy`` is replaced.
+ids draw equal counts. Rows without an id are stored once, and each draws by its
+own row number. A source missing from ``weights`` has weight zero. Without rows the
+result is empty. An input column named ``copy`` is replaced.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_SOURCES = 50_000
-
+from logsignal.session import scratch_path, ship_package
 
-def _poisson_steps(rate):
-    """The cumulative Poisson probabilities of 0, 1, 2, ... as an array, far into the tail."""
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.array(F.exp(-rate)).alias("below"))
+BROADCAST_SOURCES = 50_000
 
-    def add(state, k):
-        log_p = state["log_p"] + F.ln(rate / k)
-        return F.struct(log_p.alias("log_p"),
-                        F.array_append(state["below"], F.element_at(state["below"], -1) + F.exp(log_p)).alias("below"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, add, lambda state: state["below"])
+def poisson_steps(rate: float) -> np.ndarray:
+    """The cumulative Poisson probabilities of 0, 1, 2, ..., far into the tail."""
+    ks = np.arange(1, int(np.ceil(rate + 10 * np.sqrt(rate) + 20)) + 1)
+    return np.cumsum(np.exp(np.concatenate([[-rate], -rate + np.cumsum(np.log(rate / ks))])))
 
 
 def source_rates(documents: DataFrame, source_col: str = "source", weights: dict[str, float] | None = None,
@@ -55,15 +52,27 @@ def source_rates(documents: DataFrame, source_col: str = "source", weights: dict
 def mix_sources(documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", seed: int = 7,
                 **targets) -> DataFrame:
     """The repeated documents in random order, with ``copy`` counting each document's repetitions from 1."""
+    spark = documents.sparkSession
+    ship_package(spark)
     documents = documents.drop("copy")
-    rates = source_rates(documents, source_col, **targets).filter("rate > 0").select(
-        F.col("source").alias("_source"), _poisson_steps(F.col("rate")).alias("_steps"))
+
+    @F.pandas_udf("array<double>")
+    def steps(rates: pd.Series) -> pd.Series:
+        return rates.map(poisson_steps)
+
+    rates = source_rates(documents, source_col, **targets).filter("rate > 0").select("source", steps("rate").alias("steps"))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
-    drawn = documents.join(rates, F.col(source_col).eqNullSafe(F.col("_source"))).withColumn("_u", uniform)
-    count = F.size(F.filter("_steps", lambda below: below <= F.col("_u")))
-    copies = drawn.withColumn("_n", count).filter("_n > 0").select(
-        *[F.col(c) for c in documents.columns], F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"))
-    return copies.repartition(order).sortWithinPartitions(order)
+    # Rows travel in a struct, so no column of theirs can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).isNull().alias("unnamed"),
+                            F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw"))
+    path = scratch_path(spark, "rows-without-id")
+    rows.filter("unnamed").withColumn("draw", F.xxhash64(F.lit(seed), F.lit("row"), F.monotonically_increasing_id())).write.parquet(path)
+    rows = rows.filter("not unnamed").unionByName(spark.read.schema(rows.schema).parquet(path))
+    uniform = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
+    drawn = rows.join(rates, rows["source"].eqNullSafe(rates["source"])).select("row", "draw", "steps", uniform.alias("uniform"))
+    count = F.size(F.filter("steps", lambda below: below <= F.col("uniform")))
+    copies = drawn.select("row", "draw", count.alias("n")).filter("n > 0").select(
+        "row", "draw", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("draw"), F.col("copy"))
+    return copies.repartition(order).sortWithinPartitions(order).select("row.*", "copy")

@@ -74,8 +74,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11) -> DataFra
     spark = rows.sparkSession
     ship_package(spark)
     path = scratch_path(spark, "numbered-rows")
-    rows.drop("shard", "slot").coalesce(MAX_PARTS // 2).withColumn(
-        "_row", F.monotonically_increasing_id()).write.parquet(path)
+    # Rows travel in a struct, so no column of theirs can clash.
+    rows.drop("shard", "slot").coalesce(MAX_PARTS // 2).select(
+        F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     rows = spark.read.parquet(path)
     found = dict(rows.groupBy(F.shiftright("_row", PLACE_BITS)).count().collect())
     total = sum(found.values())
@@ -111,4 +112,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11) -> DataFra
     again = F.row_number().over(Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed + 2), "_row"), "_row"))
     starts = F.array(*[F.lit(int(n)) for n in first_slot])
     return dealt.withColumn("slot", (F.get(starts, F.col("_cell")) + again - 1).cast("long")).withColumn(
-        "shard", F.floor(F.col("_cell") / slices).cast("int")).drop("_cell", "_row")
+        "shard", F.floor(F.col("_cell") / slices).cast("int")).select("row.*", "slot", "shard")

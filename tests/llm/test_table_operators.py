@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -89,6 +91,39 @@ def test_mixing_odd_rows(spark):
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_mixing_rows_without_ids(spark):
+    rows = spark.range(5000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 10).alias("source"), F.col("id").alias("_source"))
+    mixed = mixing.mix_sources(rows, target_rows=20_000)
+    assert mixed.columns == ["doc_id", "source", "_source", "copy"]
+    assert [r["count"] for r in mixed.groupBy("source").count().collect()] == pytest.approx([2000] * 10, rel=0.15)
+
+
+def test_counts_follow_the_inverted_distribution(spark):
+    """The same draws by adding up probabilities one after the other."""
+    rows = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    found = {r.doc_id: r["count"] for r in mixing.mix_sources(rows, target_rows=1200, seed=3).groupBy("doc_id").count().collect()}
+    for doc_id, draw in rows.select("doc_id", F.xxhash64(F.lit(3), "doc_id")).collect():
+        uniform, n, p = (draw % 2**64 >> 11) / 2**53, 0, math.exp(-4)
+        below = p
+        while below <= uniform:
+            n += 1
+            p *= 4 / n
+            below += p
+        assert found.get(doc_id, 0) == n
+
+
+def test_one_document_repeated_very_often(spark):
+    begin = time.time()
+    assert mixing.mix_sources(spark.createDataFrame([(1, "a")], "doc_id long, source string"), target_rows=60_000).count() == pytest.approx(60_000, rel=0.03)
+    assert time.time() - begin < 20
+
+
+def test_shards_keep_clashing_columns(spark):
+    rows = spark.range(20).select("id", F.col("id").alias("_row"), F.col("id").alias("_cell"), F.col("id").alias("row"))
+    found = sharding.shuffle_into_shards(rows, 3).collect()
+    assert sorted(r.id for r in found) == list(range(20)) and all(r.id == r["_row"] == r["_cell"] == r["row"] for r in found)
+
+
 @pytest.mark.parametrize("n,shards", [(1003, 7), (3, 5), (0, 4), (1, 1)])
 def test_shards_have_exact_sizes_and_gapless_slots(spark, n, shards):
     rows = spark.range(n).select((F.col("id") % 900).alias("doc_id"), F.lit("same").alias("text"), F.lit(None).cast("int").alias("shard"))

@@ -7,6 +7,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import pyarrow as pa
 import pytest
@@ -119,6 +120,17 @@ def test_repeated_lines(documents, texts, batches, fan_in):
         assert (found[i].n_lines, found[i].n_dropped, found[i].kept_text) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_repeated_lines_without_ansi_mode_and_with_clashing_names(spark):
+    rows = spark.createDataFrame([(1, "a long line\nb", 1, 2, 3), (2, "a long line", 4, 5, 6)], "doc_id long, text string, text_hash int, _id int, id int")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        found = line_dedup.drop_repeated_lines(rows).orderBy("doc_id").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert [tuple(r) for r in found] == [(1, "a long line\nb", 1, 2, 3, 2, 0, "a long line\nb"), (2, "a long line", 4, 5, 6, 1, 1, "")]
+
+
 def test_repeated_lines_of_odd_rows(spark, odd_rows):
     assert line_dedup.drop_repeated_lines(odd_rows.limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a line of text"), (None, "a line of text"), (1, "a line of text"), (1, "a line of text"),
@@ -278,7 +290,31 @@ def test_short_lists_outside_the_article_go():
     assert found.count("story") == 3 and "Page" not in found
 
 
+STORY = "<p>A paragraph of the story, with marks, and of some length.</p>" * 3
+
+
+@pytest.mark.parametrize("name", ["comment-list", "cookie-banner", "site-footer", "related-posts", "top_menu", "ad-slot"])
+def test_blocks_beside_the_story_go(name):
+    other = "<p>Words of someone else, with marks, and of some length too.</p>" * 4
+    assert "someone" not in html_text.main_text(PAGE % f"<div>{STORY}</div><div class='box {name}'>{other}</div>")
+    assert "someone" not in html_text.main_text(PAGE % f"<article>{STORY}<div id={name}>{other}</div></article>")
+
+
+def test_a_menu_in_an_equal_element_goes():
+    menu = "".join(f"<p><a href=/{i}>Page {i}</a></p>" for i in range(9))
+    found = html_text.main_text(PAGE % f"<div><div>{menu}</div></div><div><div><div class=entry-header><h1>Title</h1></div>{STORY}</div></div>")
+    assert found.count("story") == 3 and "Title" in found and "Page" not in found
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<div>x ", "<b>", "<b>x", "<p><b>", "<div></i>", "<ul><li>x", "</div>"])
+def test_deep_nesting_takes_linear_time(piece):
+    begin = time.process_time()
+    html_text.main_text(piece * 20_000 + "end")
+    assert time.process_time() - begin < 3
+
+
 def test_extracted_pages(spark):
+    assert html_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
     pages = spark.createDataFrame([(1, "u", PAGE % "<p>Some text, here.</p>", "old"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")
     found = html_text.extract_main_text(pages)

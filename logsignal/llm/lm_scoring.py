@@ -1,24 +1,29 @@
 """Language-model scores of documents, computed with joins.
 
-The model is a word-pair model with stupid backoff, counted on the corpus itself:
-a word scores ``count(pair) / count(predecessor)``. Every pair of the corpus has
-been counted, so only a document's first word backs off, to ``0.4 * count(word) /
-words in the corpus``. A document's score is the sum of the logarithms.
-
-The sum is split so that every n-gram adds its own term, the logarithm of its
-count: pairs add it, predecessors take it off. N-grams that occur once have the
-logarithm 0, so the table of terms is exact without them. Scoring is then one join
-of the documents' exploded n-grams with that table, both partitioned by the hashed
-n-gram, and one sum per document.
+The model is a word-pair model with stupid backoff, counted on all other documents:
+a document's own words are taken off the counts before it is scored, so text that
+nothing else resembles scores low. With the counts that are left, a word scores
+``count(pair) / count(predecessor)`` if the pair is known, else ``0.4 * count(word) /
+words``, and unknown words score ``0.4 * 0.4 / words``. A document's score is the sum of
+the logarithms.
+
+The sum is split so that every n-gram adds its own term: each word starts as unknown,
+a known word adds what it scores above that, and a known pair adds what it scores
+above its backed-off word. A pair's row in the count table holds the counts of both
+of its words as well, so a term needs one row of the table and the document's own
+counts. Scoring is then one join of the documents' exploded n-grams with the table,
+both partitioned by the hashed n-gram, and one sum per document. N-grams that occur
+once in the corpus are unknown to every document, so the table leaves them out.
+
 The most frequent n-grams (``broadcast_grams`` at most) are looked up in the tasks
 that read the texts: they are most of the rows and all of the hot keys. The same
-tasks hold a bitmap of fixed size with the places of the other n-grams that have
-a term, and leave out of the join those that surely have none.
+tasks hold a bitmap of fixed size with the places of the other n-grams of the table,
+and leave out of the join those that surely are not there.
 
 Words are compared as written; words and pairs have 64-bit keys, hashes of 63 bits
 with the sign left free. Edge cases: a text without words, or a null text, has no
-words, score 0 and a null mean. Rows with equal ids are scored as one document;
-rows without an id count in the tables but get no score.
+words, score 0 and a null mean. Copies of a document know each other. Rows with equal
+ids are added up as one document; rows without an id count in the table but get no score.
 """
 
 from __future__ import annotations
@@ -28,121 +33,175 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsignal.llm.text import TextBlock, mixed, per_row, text_blocks
+from logsignal.llm.text import TextBlock, mixed, text_blocks
 from logsignal.session import free_finished_shuffles, scratch_path, ship_package
 
 BACKOFF = 0.4
-PLACE_BITS = 27  # the bitmap of n-grams with a term has 2^27 bits, 16 MB
+PLACE_BITS = 27  # the bitmap of n-grams in the table has 2^27 bits, 16 MB
+SLICES = 2  # n-grams are counted in this many passes, which bounds the disk for their shuffle
 
 
-def grams_of(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word keys, pair keys (0 for the first word of a row) and the word count before each row."""
+def word_keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word, and the word count before each row."""
     starts, ends, before = block.words()
-    hashed = block.span_hash(starts, ends)
-    words = np.maximum((hashed >> np.uint64(1)).astype(np.int64), 1)
-    pairs = np.zeros_like(words)
-    pairs[1:] = np.maximum((mixed(hashed[:-1] * np.uint64(3) + hashed[1:]) >> np.uint64(1)).astype(np.int64), 1)
-    pairs[before[:-1][before[:-1] < before[1:]]] = 0
-    return words, pairs, before
-
-
-def gram_counts(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(gram, n)``: how often every word and word pair occurs in the corpus; gram 0 counts all words."""
-
-    def count(batches):
+    return np.maximum((block.span_hash(starts, ends) >> np.uint64(1)).astype(np.int64), 1), before
+
+
+def pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    joined = mixed(a.astype(np.uint64) * np.uint64(3) + b.astype(np.uint64))
+    return np.maximum((joined >> np.uint64(1)).astype(np.int64), 1)
+
+
+def has_predecessor(before: np.ndarray, n: int) -> np.ndarray:
+    """Whether each word has a word before it in its row."""
+    inner = np.ones(n, dtype=bool)
+    inner[before[:-1][before[:-1] < before[1:]]] = False
+    return inner
+
+
+def count_grams(documents: DataFrame, text_col: str, path: str) -> int:
+    """Write ``(a, b, n)`` for all words (b = 0) and word pairs that occur more than once; returns the words in all."""
+    spark, total = documents.sparkSession, 0
+    for part in range(SLICES):
+        def count(batches, part=part):
+            for batch in batches:
+                found, n_words = [], 0
+                for block in text_blocks(batch.column(0)):
+                    words, before = word_keys(block)
+                    second = np.flatnonzero(has_predecessor(before, len(words)))
+                    a, b = np.concatenate([words, words[second - 1]]), np.concatenate([np.zeros_like(words), words[second]])
+                    gram = np.concatenate([words, pair_keys(words[second - 1], words[second])])
+                    mine = gram % SLICES == part
+                    _, first, n = np.unique(gram[mine], return_index=True, return_counts=True)
+                    found.append((a[mine][first], b[mine][first], n))
+                    n_words += len(words)
+                if n_words:
+                    a, b, n = (np.concatenate(x) for x in zip(*found, strict=True))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.append(x, y)) for x, y in ((a, 0), (b, 0), (n, n_words))], names=["a", "b", "n"])
+
+        counts = documents.select(text_col).mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+        counts.filter("n > 1 or a = 0").write.mode("append").parquet(path)
+        free_finished_shuffles(spark)
+    return spark.read.parquet(path).filter("a = 0").agg(F.max("n")).first()[0] or 0
+
+
+def gram_table(counts: DataFrame) -> DataFrame:
+    """``(gram, n, n_a, n_b)``: the count of every n-gram, and for pairs those of their words (else 0)."""
+    words = counts.filter("b = 0 and a <> 0").select(F.col("a").alias("gram"), "n")
+    pairs = counts.filter("b <> 0").join(words.select(F.col("gram").alias("a"), F.col("n").alias("n_a")), "a").join(
+        words.select(F.col("gram").alias("b"), F.col("n").alias("n_b")), "b")
+
+    def with_keys(batches):
         for batch in batches:
-            keys, n_words = [], 0
-            for block in text_blocks(batch.column(0)):
-                words, pairs, _ = grams_of(block)
-                keys += [words, pairs[pairs != 0]]
-                n_words += len(words)
-            if n_words:
-                gram, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(gram, 0)), pa.array(np.append(n, n_words))], names=["gram", "n"])
+            a, b = (batch.column(i).to_numpy() for i in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(pair_keys(a, b)), *batch.columns[2:]], names=["gram", "n", "n_a", "n_b"])
 
-    ship_package(documents.sparkSession)
-    return documents.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    zero = F.lit(0).cast("long")
+    return pairs.select("a", "b", "n", "n_a", "n_b").mapInArrow(with_keys, "gram long, n long, n_a long, n_b long").unionByName(
+        words.withColumns({"n_a": zero, "n_b": zero}))
 
 
-def frequent_terms(terms: DataFrame, limit: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The terms of the at most ``limit`` most frequent n-grams, and the count from which they are taken."""
+def frequent_grams(table: DataFrame, limit: int) -> tuple[int, list[np.ndarray]]:
+    """The at most ``limit`` most frequent rows as arrays in the order of their keys, and the count from which they are taken."""
     level = F.floor(8 * F.log2("n")).cast("int")
-    sizes, least, taken = {r[0]: r[1] for r in terms.groupBy(level).count().collect()}, 1 << 62, 0
+    sizes, least, taken = {r[0]: r[1] for r in table.groupBy(level).count().collect()}, 1 << 62, 0
     for k in sorted(sizes, reverse=True):
         taken += sizes[k]
         if taken > limit:
             break
         least = int(np.ceil(2 ** (k / 8) - 1e-9))
-    table = terms.filter(F.col("n") >= least).select("gram", "term").toArrow().combine_chunks()
-    gram, term = (table.column(i).to_numpy() for i in range(2))
-    order = np.argsort(gram)
-    return least, gram[order], term[order]
+    found = table.filter(F.col("n") >= least).toArrow().combine_chunks()
+    columns = [found.column(c).to_numpy() for c in ("gram", "n", "n_a", "n_b")]
+    order = np.argsort(columns[0])
+    return least, [c[order] for c in columns]
 
 
-def places_of(terms: DataFrame) -> np.ndarray:
-    """A bitmap of the hashed places of the n-grams in ``terms``, as 64-bit words."""
+def places_of(grams: DataFrame) -> np.ndarray:
+    """A bitmap of the hashed places of the keys in ``grams``, as 64-bit words."""
     place = F.col("gram").bitwiseXOR(F.shiftright("gram", 36)).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
     bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    found = terms.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = grams.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
     table, bitmap = found.toArrow(), np.zeros(1 << PLACE_BITS - 6, dtype=np.int64)
     bitmap[table.column("word").to_numpy()] = table.column("bits").to_numpy()
     return bitmap
 
 
-def may_have_term(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
+def may_be_known(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     place = (grams ^ (grams >> 36)) & ((1 << PLACE_BITS) - 1)
     return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
 
 
+def own_grams(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every different n-gram of every row: ``(row, gram, own, own_a, own_b)`` with the row's own counts."""
+    rows = np.repeat(np.arange(len(before) - 1), np.diff(before))
+
+    def different(row: np.ndarray, gram: np.ndarray):
+        order = np.lexsort((gram, row))
+        row, gram = row[order], gram[order]
+        first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])])[:len(row)])
+        return order, first, np.diff(np.append(first, len(row)))
+
+    order, first, n = different(rows, words)
+    own = np.empty(len(words), dtype=np.int64)
+    own[order] = np.repeat(n, n)
+    second = np.flatnonzero(has_predecessor(before, len(words)))
+    pairs = pair_keys(words[second - 1], words[second])
+    pair_order, pair_first, pair_n = different(rows[second], pairs)
+    at, word_at = pair_order[pair_first], order[first]
+    none = np.zeros(len(n), dtype=np.int64)
+    return (np.concatenate([rows[word_at], rows[second][at]]), np.concatenate([words[word_at], pairs[at]]), np.concatenate([n, pair_n]),
+            np.concatenate([none, own[second - 1][at]]), np.concatenate([none, own[second][at]]))
+
+
 def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     broadcast_grams: int = 500_000) -> DataFrame:
     """``(<id_col>, n_words, log_score, mean_log_score)`` of every document."""
     spark = documents.sparkSession
-    path = scratch_path(spark, "gram-terms")
-    gram_counts(documents, text_col).filter("n > 1 or gram = 0").withColumn("term", F.ln("n")).write.parquet(path)
+    ship_package(spark)
+    counts_path, path = scratch_path(spark, "gram-counts"), scratch_path(spark, "gram-table")
+    corpus_words = count_grams(documents, text_col, counts_path)
+    gram_table(spark.read.parquet(counts_path)).write.parquet(path)
     free_finished_shuffles(spark)
-    stored = spark.read.parquet(path)
-    corpus_words = stored.filter("gram = 0").agg(F.sum("n")).first()[0] or 1
-    terms = stored.filter("gram <> 0")
-    least, known, known_terms = frequent_terms(terms, broadcast_grams)
-    rare = terms.filter(F.col("n") < least).select("gram", "term")
+    table = spark.read.parquet(path)
+    least, (known, *known_counts) = frequent_grams(table, broadcast_grams)
+    rare = table.filter(F.col("n") < least)
     bitmap = places_of(rare)
     free_finished_shuffles(spark)
-    constant = float(np.log(BACKOFF / corpus_words))
 
     def explode(batches):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                words, pairs, before = grams_of(block)
+                words, before = word_keys(block)
                 n_words = np.diff(before)
-                score = constant * (n_words > 0)
-                # Each word but the last is a predecessor; the first one also scores by its own count.
-                sign, filled = np.full(len(words), -1.0), np.flatnonzero(n_words)
-                sign[before[filled]] += 1
-                sign[before[filled + 1] - 1] += 1
-                rows, rest = np.repeat(np.arange(block.rows), n_words), []
-                for keys, factor in ((words, sign), (pairs, np.where(pairs != 0, 1.0, 0.0))):
-                    place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-                    hit = known[place] == keys if len(known) else np.zeros(len(keys), dtype=bool)
-                    score = score + (per_row(np.where(hit, factor * known_terms[place], 0.0), before) if len(known) else 0.0)
-                    left = np.flatnonzero(~hit & (factor != 0))
-                    left = left[may_have_term(bitmap, keys[left])]
-                    rest.append((rows[left], keys[left], factor[left]))
-                row, gram, factor = (np.concatenate(x) for x in zip(*rest, strict=True))
+                others = np.maximum(corpus_words - n_words, 1)
+                score = n_words * np.log(BACKOFF * BACKOFF / others)
+                row, gram, *own = own_grams(words, before)
+                place = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
+                hit = known[place] == gram if len(known) else np.zeros(len(gram), dtype=bool)
+                if hit.any():
+                    n, n_a, n_b = (c[place[hit]] - o[hit] for c, o in zip(known_counts, own, strict=True))
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        above = np.where(known_counts[1][place[hit]] == 0, np.log(n / BACKOFF),
+                                         np.log(n / n_a) - np.log(BACKOFF * n_b / others[row[hit]]))
+                    score = score + np.bincount(row[hit], np.where(n > 0, own[0][hit] * above, 0.0), block.rows)
+                left = np.flatnonzero(~hit)
+                left = left[may_be_known(bitmap, gram[left])]
                 ids = batch.column(0)
+                names = ["id", "gram", "own", "own_a", "own_b", "others", "score", "words"]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row + block.first_row)), pa.array(gram), pa.array(factor),
-                     pa.nulls(len(row), pa.int64())], names=["id", "gram", "score", "words"])
-                # One row per text with what is known already; its key is negative and matches no term.
+                    [ids.take(pa.array(row[left] + block.first_row)), pa.array(gram[left]), *(pa.array(o[left], pa.int32()) for o in own),
+                     pa.array(others[row[left]]), pa.nulls(len(left), pa.float64()), pa.nulls(len(left), pa.int64())], names=names)
+                # One row per text with what is known already; its key is negative and matches no n-gram.
                 yield pa.RecordBatch.from_arrays(
-                    [ids[block.first_row:block.first_row + block.rows], pa.array(-1 - np.arange(block.rows)), pa.array(score),
-                     pa.array(n_words)], names=["id", "gram", "score", "words"])
+                    [ids[block.first_row:block.first_row + block.rows], pa.array(-1 - np.arange(block.rows)),
+                     *[pa.nulls(block.rows, pa.int32())] * 3, pa.nulls(block.rows, pa.int64()), pa.array(score), pa.array(n_words)], names=names)
 
     rows = documents.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_col)
-    grams = rows.mapInArrow(explode, "id long, gram long, score double, words long")
-    # An n-gram's score column holds the factor of its term.
-    score = F.when(F.col("gram") < 0, F.col("score")).otherwise(F.col("score") * F.coalesce("term", F.lit(0.0)))
-    scored = grams.join(rare, "gram", "left").groupBy("id").agg(
-        F.sum("words").alias("n_words"), F.sum(score).alias("log_score"))
+    grams = rows.mapInArrow(explode, "id long, gram long, own int, own_a int, own_b int, others long, score double, words long")
+    n = F.col("n") - F.col("own")
+    above = F.when(F.col("n_a") == 0, F.ln(n / BACKOFF)).otherwise(
+        F.ln(n / (F.col("n_a") - F.col("own_a"))) - F.ln(BACKOFF * (F.col("n_b") - F.col("own_b")) / F.col("others")))
+    term = F.when(F.col("gram") < 0, F.col("score")).when(n > 0, F.col("own") * above).otherwise(0.0)
+    scored = grams.join(rare, "gram", "left").groupBy("id").agg(F.sum("words").alias("n_words"), F.sum(term).alias("log_score"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+import os
 import random
 import re
+import string
 import time
 
 import pyarrow as pa
@@ -15,6 +17,7 @@ import xxhash
 
 from logsignal.llm import (decontamination, html_text, line_dedup, lm_scoring, quality, repeated_spans, simhash)
 from logsignal.llm.text import text_blocks
+from tests.conftest import sf_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, kept string, id long"
@@ -170,11 +173,28 @@ def test_language_model_scores(documents, texts, broadcast_grams):
     found = {r.doc_id: r for r in lm_scoring.score_documents(documents, broadcast_grams=broadcast_grams).collect()}
     assert found.keys() == texts.keys()
     for i, t in words.items():
-        pairs = zip([None, *t], t, strict=False)
-        score = sum(math.log(two[p] / one[p[0]]) if two[p] else math.log(0.4 * one[p[1]] / one.total()) for p in pairs)
+        # The counts of all other texts.
+        own = collections.Counter(t), collections.Counter(zip(t, t[1:], strict=False))
+        rest, score = max(one.total() - len(t), 1), 0
+        for a, b in zip([None, *t], t, strict=False):
+            if two[a, b] > own[1][a, b]:
+                score += math.log((two[a, b] - own[1][a, b]) / (one[a] - own[0][a]))
+            elif one[b] > own[0][b]:
+                score += math.log(0.4 * (one[b] - own[0][b]) / rest)
+            else:
+                score += math.log(0.4 * 0.4 / rest)
         assert found[i].n_words == len(t) and found[i].log_score == pytest.approx(score, abs=1e-6)
 
 
+def test_random_text_scores_below_real_text(spark):
+    rng = random.Random(1)
+    stored = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "documents.parquet")).select("doc_id", "text")
+    noise = [(-i, " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(200))) for i in range(1, 6)]
+    scores = lm_scoring.score_documents(stored.unionByName(spark.createDataFrame(noise, stored.schema))).filter("n_words >= 50").toPandas()
+    made_up = scores[scores.doc_id < 0].mean_log_score
+    assert len(made_up) == 5 and (scores[scores.doc_id >= 0].mean_log_score > made_up.max()).mean() > 0.98
+
+
 def test_language_model_scores_of_odd_rows(odd_rows):
     assert [(r.doc_id, r.n_words) for r in lm_scoring.score_documents(odd_rows).collect()] == [(5, 8)]
     assert lm_scoring.score_documents(odd_rows.limit(0)).count() == 0

@@ -4,15 +4,16 @@ The model is a word-pair model with stupid backoff, counted on all other documen
 a document's own words are taken off the counts before it is scored, so text that
 nothing else resembles scores low. With the counts that are left, a word scores
 ``count(pair) / count(predecessor)`` if the pair is known, else ``0.4 * count(word) /
-words``, and unknown words score ``0.4 * 0.4 / words``. A document's score is the sum of
-the logarithms.
+words``, and unknown words score ``0.4 * 0.4 / words``, with the words of the whole corpus.
+A document's score is the sum of the logarithms.
 
 The sum is split so that every n-gram adds its own term: each word starts as unknown,
 a known word adds what it scores above that, and a known pair adds what it scores
 above its backed-off word. A pair's row in the count table holds the counts of both
 of its words as well, so a term needs one row of the table and the document's own
 counts. Scoring is then one join of the documents' exploded n-grams with the table,
-both partitioned by the hashed n-gram, and one sum per document. N-grams that occur
+both partitioned by the hashed n-gram, and one sum per document. The table's rows have
+different keys and are spread evenly, so each partition of it fits a hash table. N-grams that occur
 once in the corpus are unknown to every document, so the table leaves them out.
 
 The most frequent n-grams (``broadcast_grams`` at most) are looked up in the tasks
@@ -34,11 +35,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsignal.llm.text import TextBlock, mixed, text_blocks
-from logsignal.session import free_finished_shuffles, scratch_path, ship_package
+from logsignal.session import free_finished_shuffles, remove_scratch, scratch_path, ship_package
 
 BACKOFF = 0.4
-PLACE_BITS = 27  # the bitmap of n-grams in the table has 2^27 bits, 16 MB
 SLICES = 2  # n-grams are counted in this many passes, which bounds the disk for their shuffle
+PLACE_BITS = 27  # the bitmap of n-grams in the table has 2^27 bits, 16 MB
 
 
 def word_keys(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +60,8 @@ def has_predecessor(before: np.ndarray, n: int) -> np.ndarray:
     return inner
 
 
-def count_grams(documents: DataFrame, text_col: str, path: str) -> int:
-    """Write ``(a, b, n)`` for all words (b = 0) and word pairs that occur more than once; returns the words in all."""
-    spark, total = documents.sparkSession, 0
+def count_grams(documents: DataFrame, text_col: str, path: str) -> None:
+    """Write ``(a, b, n)`` for all words (b = 0) and word pairs that occur more than once; a = 0 counts all words."""
     for part in range(SLICES):
         def count(batches, part=part):
             for batch in batches:
@@ -71,9 +71,9 @@ def count_grams(documents: DataFrame, text_col: str, path: str) -> int:
                     second = np.flatnonzero(has_predecessor(before, len(words)))
                     a, b = np.concatenate([words, words[second - 1]]), np.concatenate([np.zeros_like(words), words[second]])
                     gram = np.concatenate([words, pair_keys(words[second - 1], words[second])])
-                    mine = gram % SLICES == part
+                    mine = np.flatnonzero(gram % SLICES == part)
                     _, first, n = np.unique(gram[mine], return_index=True, return_counts=True)
-                    found.append((a[mine][first], b[mine][first], n))
+                    found.append((a[mine[first]], b[mine[first]], n))
                     n_words += len(words)
                 if n_words:
                     a, b, n = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -81,8 +81,7 @@ def count_grams(documents: DataFrame, text_col: str, path: str) -> int:
 
         counts = documents.select(text_col).mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
         counts.filter("n > 1 or a = 0").write.mode("append").parquet(path)
-        free_finished_shuffles(spark)
-    return spark.read.parquet(path).filter("a = 0").agg(F.max("n")).first()[0] or 0
+        free_finished_shuffles(documents.sparkSession)
 
 
 def gram_table(counts: DataFrame) -> DataFrame:
@@ -136,9 +135,10 @@ def own_grams(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
     rows = np.repeat(np.arange(len(before) - 1), np.diff(before))
 
     def different(row: np.ndarray, gram: np.ndarray):
-        order = np.lexsort((gram, row))
-        row, gram = row[order], gram[order]
-        first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (gram[1:] != gram[:-1])])[:len(row)])
+        both = mixed(gram.astype(np.uint64) + (row.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
+        order = np.argsort(both)
+        both = both[order]
+        first = np.flatnonzero(np.concatenate([[True], both[1:] != both[:-1]])[:len(row)])
         return order, first, np.diff(np.append(first, len(row)))
 
     order, first, n = different(rows, words)
@@ -159,49 +159,53 @@ def score_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     spark = documents.sparkSession
     ship_package(spark)
     counts_path, path = scratch_path(spark, "gram-counts"), scratch_path(spark, "gram-table")
-    corpus_words = count_grams(documents, text_col, counts_path)
-    gram_table(spark.read.parquet(counts_path)).write.parquet(path)
+    count_grams(documents, text_col, counts_path)
+    counts = spark.read.parquet(counts_path)
+    corpus_words = counts.filter("a = 0").agg(F.max("n")).first()[0] or 0
+    gram_table(counts).write.parquet(path)
+    remove_scratch(spark, counts_path)
     free_finished_shuffles(spark)
     table = spark.read.parquet(path)
     least, (known, *known_counts) = frequent_grams(table, broadcast_grams)
     rare = table.filter(F.col("n") < least)
     bitmap = places_of(rare)
     free_finished_shuffles(spark)
+    one_word = float(np.log(BACKOFF / max(corpus_words, 1)))  # a backed-off word that occurs once
+    unknown = one_word + float(np.log(BACKOFF))
 
     def explode(batches):
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 words, before = word_keys(block)
                 n_words = np.diff(before)
-                others = np.maximum(corpus_words - n_words, 1)
-                score = n_words * np.log(BACKOFF * BACKOFF / others)
+                score = n_words * unknown
                 row, gram, *own = own_grams(words, before)
                 place = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
                 hit = known[place] == gram if len(known) else np.zeros(len(gram), dtype=bool)
                 if hit.any():
                     n, n_a, n_b = (c[place[hit]] - o[hit] for c, o in zip(known_counts, own, strict=True))
                     with np.errstate(divide="ignore", invalid="ignore"):
-                        above = np.where(known_counts[1][place[hit]] == 0, np.log(n / BACKOFF),
-                                         np.log(n / n_a) - np.log(BACKOFF * n_b / others[row[hit]]))
+                        above = np.log(n) - np.where(known_counts[1][place[hit]] == 0, np.log(BACKOFF), np.log(n_a) + np.log(n_b) + one_word)
                     score = score + np.bincount(row[hit], np.where(n > 0, own[0][hit] * above, 0.0), block.rows)
                 left = np.flatnonzero(~hit)
                 left = left[may_be_known(bitmap, gram[left])]
-                ids = batch.column(0)
-                names = ["id", "gram", "own", "own_a", "own_b", "others", "score", "words"]
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row[left] + block.first_row)), pa.array(gram[left]), *(pa.array(o[left], pa.int32()) for o in own),
-                     pa.array(others[row[left]]), pa.nulls(len(left), pa.float64()), pa.nulls(len(left), pa.int64())], names=names)
-                # One row per text with what is known already; its key is negative and matches no n-gram.
+                left = left[np.argsort(row[left].astype(np.int32), kind="stable")]  # equal ids side by side take less room
+                ids, rows = batch.column(0), block.rows
+                names = ["id", "gram", "own", "own_ab", "score"]
                 yield pa.RecordBatch.from_arrays(
-                    [ids[block.first_row:block.first_row + block.rows], pa.array(-1 - np.arange(block.rows)),
-                     *[pa.nulls(block.rows, pa.int32())] * 3, pa.nulls(block.rows, pa.int64()), pa.array(score), pa.array(n_words)], names=names)
+                    [ids.take(pa.array(row[left] + block.first_row)), pa.array(gram[left]), pa.array(own[0][left]),
+                     pa.array(own[1][left] << 32 | own[2][left]), pa.nulls(len(left), pa.float64())], names=names)
+                # One row per text with its words and what is known already; its key is negative and matches no n-gram.
+                yield pa.RecordBatch.from_arrays([ids[block.first_row:block.first_row + rows], pa.array(-1 - np.arange(rows)),
+                                                  pa.array(n_words), pa.nulls(rows, pa.int64()), pa.array(score)], names=names)
 
     rows = documents.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), text_col)
-    grams = rows.mapInArrow(explode, "id long, gram long, own int, own_a int, own_b int, others long, score double, words long")
-    n = F.col("n") - F.col("own")
-    above = F.when(F.col("n_a") == 0, F.ln(n / BACKOFF)).otherwise(
-        F.ln(n / (F.col("n_a") - F.col("own_a"))) - F.ln(BACKOFF * (F.col("n_b") - F.col("own_b")) / F.col("others")))
-    term = F.when(F.col("gram") < 0, F.col("score")).when(n > 0, F.col("own") * above).otherwise(0.0)
-    scored = grams.join(rare, "gram", "left").groupBy("id").agg(F.sum("words").alias("n_words"), F.sum(term).alias("log_score"))
+    grams = rows.mapInArrow(explode, "id long, gram long, own long, own_ab long, score double")
+    n, n_a = F.col("n") - F.col("own"), F.col("n_a") - F.shiftright("own_ab", 32)
+    n_b = F.col("n_b") - F.col("own_ab").bitwiseAND(F.lit((1 << 32) - 1))
+    above = F.ln(n) - F.when(F.col("n_a") == 0, float(np.log(BACKOFF))).otherwise(F.ln(n_a) + F.ln(n_b) + one_word)
+    text = F.col("gram") < 0
+    term = F.when(text, F.col("score")).when(n > 0, F.col("own") * above).otherwise(0.0)
+    scored = grams.join(rare.hint("shuffle_hash"), "gram", "left").groupBy("id").agg(F.sum(F.when(text, F.col("own"))).alias("n_words"), F.sum(term).alias("log_score"))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))

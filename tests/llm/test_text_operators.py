@@ -175,7 +175,7 @@ def test_language_model_scores(documents, texts, broadcast_grams):
     for i, t in words.items():
         # The counts of all other texts.
         own = collections.Counter(t), collections.Counter(zip(t, t[1:], strict=False))
-        rest, score = max(one.total() - len(t), 1), 0
+        rest, score = one.total(), 0
         for a, b in zip([None, *t], t, strict=False):
             if two[a, b] > own[1][a, b]:
                 score += math.log((two[a, b] - own[1][a, b]) / (one[a] - own[0][a]))

@@ -3,8 +3,9 @@
 * :func:`assign_nearest` labels rows with their nearest centre (a column
   expression over the centres as literals: no join, no shuffle).
 * :func:`fit_kmeans` is Lloyd's k-means from k-means++ starts; equal points
-  become one weighted point, all starts advance together in one aggregation
-  per iteration, and the run with the lowest inertia wins.
+  become one weighted point, all starts advance together, and the run with the
+  lowest inertia wins. A grid of cells keeps the sums of its points, so an
+  iteration only looks at points of cells that lie between centres.
 * :func:`fit_minibatch_kmeans` is mini-batch k-means. One scan draws the rows of
   ``STEPS_PER_SCAN`` steps of all starts by hashed key, so the same table gives the
   same centres however it is partitioned. The draw does not grow with the data.
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 
 
 STEPS_PER_SCAN = 32
+GRID = 128  # cells along each feature
+HELD_POINTS = 50_000  # points of cells between centres that the Spark driver keeps between iterations
 
 
 def weighted_points(points: DataFrame) -> DataFrame:
@@ -128,39 +131,99 @@ def kmeanspp_starts(points: DataFrame, ks: list[int], seed: int) -> list[list[tu
     return centres
 
 
+class PointGrid:
+    """Sums of the weighted points in ``GRID`` x ``GRID`` cells, and the nearest-centre sums they give."""
+
+    def __init__(self, pts: DataFrame):
+        w = F.col("w")
+        r = pts.agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
+                    (F.sum(w * F.col("x")) / F.sum(w)).alias("x"), (F.sum(w * F.col("y")) / F.sum(w)).alias("y")).first()
+        self.spread = pts.agg(F.sum(w * _dist2(F.col("x"), F.col("y"), r.x, r.y)) / F.sum(w)).first()[0] or 0.0
+
+        def place(name: str, low: float, high: float) -> Column:
+            step = (high - low) / GRID or 1.0
+            return F.least(F.floor((F.col(name) - F.lit(low)) / F.lit(step)), F.lit(GRID - 1)).cast("int")
+
+        self.pts = pts.withColumn("cell", place("x", r.x0, r.x1) * GRID + place("y", r.y0, r.y1))
+        found = self.pts.groupBy("cell").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("w").alias("w"), F.sum(w * F.col("x")).alias("sx"), F.sum(w * F.col("y")).alias("sy"),
+            F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")).toPandas()
+        self.cells, self.n = found["cell"].to_numpy(), found["n"].to_numpy()
+        self.sums = found[["w", "sx", "sy"]].to_numpy(float)
+        self.low, self.high = found[["x0", "y0"]].to_numpy(float), found[["x1", "y1"]].to_numpy(float)
+        self.held: dict[int, np.ndarray] = {}
+        self.points_read = 0
+
+    def owners(self, centres: np.ndarray) -> np.ndarray:
+        """The centre that is nearest for every point of a cell, or -1 where that differs."""
+        middle = (self.low + self.high) / 2
+        owner = ((middle[:, None] - centres) ** 2).sum(-1).argmin(1)
+        toward = centres[None] - centres[owner][:, None]
+        farthest = np.maximum(self.low[:, None] * toward, self.high[:, None] * toward).sum(-1)
+        squares = (centres**2).sum(-1)
+        nearer = 2 * farthest < squares - squares[owner][:, None] - 1e-9
+        nearer[np.arange(len(owner)), owner] = True
+        return np.where(nearer.all(axis=1), owner, -1)
+
+    def hold(self, cells: set[int]) -> bool:
+        """Bring the points of some cells to the driver, unless they are too many."""
+        missing = [c for c in cells if c not in self.held]
+        wanted = self.n[np.isin(self.cells, missing)].sum()
+        if wanted > HELD_POINTS:
+            return False
+        if wanted + sum(map(len, self.held.values())) > HELD_POINTS:
+            self.held = {c: p for c, p in self.held.items() if c in cells}
+            if wanted + sum(map(len, self.held.values())) > HELD_POINTS:
+                return False
+        if missing:
+            table = self.pts.filter(F.col("cell").isin([int(c) for c in missing])).select("cell", "x", "y", "w").toPandas()
+            self.points_read += len(table)
+            self.held |= {int(c): part[["x", "y", "w"]].to_numpy(float) for c, part in table.groupby("cell")}
+        return True
+
+    def centre_sums(self, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        """For each start the weight and the weighted sums of x and y of every centre's nearest points."""
+        owners = {s: self.owners(c) for s, c in centres.items()}
+        sums = {}
+        for s, owner in owners.items():
+            sure = owner >= 0
+            sums[s] = np.stack([np.bincount(owner[sure], self.sums[sure, i], len(centres[s])) for i in range(3)], axis=1)
+        between = {s: self.cells[owner < 0] for s, owner in owners.items()}
+        if self.hold(set(np.concatenate(list(between.values())).tolist())):
+            for s, cells in between.items():
+                if len(cells):
+                    p = np.concatenate([self.held[c] for c in cells.tolist()])
+                    nearest = ((p[:, None, :2] - centres[s]) ** 2).sum(-1).argmin(1)
+                    weights = (p[:, 2], p[:, 2] * p[:, 0], p[:, 2] * p[:, 1])
+                    sums[s] += np.stack([np.bincount(nearest, v, len(centres[s])) for v in weights], axis=1)
+            return sums
+        starts = {s: i for i, s in enumerate(centres)}
+        pairs = self.pts.sparkSession.createDataFrame([(starts[s], int(c)) for s, cells in between.items() for c in cells], "start int, cell int")
+        rows = _with_centres(self.pts.join(F.broadcast(pairs), "cell"), [c.tolist() for c in centres.values()])
+        w, near = F.col("w"), _nearest_in_arrays()
+        self.points_read += int(self.n[np.isin(self.cells, np.concatenate(list(between.values())))].sum())
+        for r in rows.select("start", near["j"].alias("j"), "x", "y", "w").groupBy("start", "j").agg(
+                F.sum("w"), F.sum(w * F.col("x")), F.sum(w * F.col("y"))).collect():
+            sums[list(centres)[r[0]]][r[1]] += r[2:]
+        return sums
+
+
 def _lloyd(pts: DataFrame, centres: list[list[tuple[float, float]]], max_iter: int, tol: float
            ) -> list[list[tuple[float, float]]]:
-    """Lloyd iterations for several starts at once: one aggregation per iteration for all of them."""
-    w = F.col("w")
-    mean = pts.agg((F.sum(w * F.col("x")) / F.sum(w)).alias("x"), (F.sum(w * F.col("y")) / F.sum(w)).alias("y")).first()
-    spread = pts.agg(F.sum(w * _dist2(F.col("x"), F.col("y"), mean.x, mean.y)) / F.sum(w)).first()[0]
-    threshold = tol * (spread or 0.0) / 2.0
-    n_init = len(centres)
-    expanded = pts.select("x", "y", "w", F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("start"))
-    active = set(range(n_init))
-    centres = [list(c) for c in centres]
+    """Lloyd iterations for several starts at once."""
+    grid = PointGrid(pts)
+    found, active = [np.array(c, dtype=float) for c in centres], set(range(len(centres)))
     for _ in range(max_iter):
         if not active:
             break
-        near = _nearest_in_arrays()
-        live = [cs if s in active else [] for s, cs in enumerate(centres)]
-        rows = (_with_centres(expanded, live).filter(F.size("cx") > 0)
-                .select("start", near["j"].alias("j"), "x", "y", "w")
-                .groupBy("start", "j").agg(F.sum("w").alias("c"), F.sum(w * F.col("x")).alias("sx"),
-                                           F.sum(w * F.col("y")).alias("sy")).collect())
-        sums: dict[int, dict[int, tuple]] = {}
-        for r in rows:
-            sums.setdefault(r.start, {})[r.j] = (r.c, r.sx, r.sy)
-        for s in list(active):
-            cs = centres[s]
-            shift = 0.0
-            for j, (c, sx, sy) in sums.get(s, {}).items():
-                nx, ny = sx / c, sy / c
-                shift += (nx - cs[j][0]) ** 2 + (ny - cs[j][1]) ** 2
-                cs[j] = (nx, ny)
-            if shift <= threshold:
+        for s, sums in grid.centre_sums({s: found[s] for s in sorted(active)}).items():
+            filled = sums[:, 0] > 0
+            moved = found[s].copy()
+            moved[filled] = sums[filled, 1:] / sums[filled, :1]
+            if ((moved - found[s]) ** 2).sum() <= tol * grid.spread / 2.0:
                 active.discard(s)
-    return centres
+            found[s] = moved
+    return [[tuple(c) for c in cs.tolist()] for cs in found]
 
 
 def kmeans_per_k(pts: DataFrame, ks: list[int], seed: int = 0, max_iter: int = 300, tol: float = 1e-4
@@ -189,9 +252,7 @@ def fit_kmeans(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 0, m
                tol: float = 1e-4) -> KMeansResult:
     """Lloyd's k-means from ``n_init`` k-means++ starts; keeps the run with the lowest inertia.
 
-    All starts advance together: each iteration is ONE aggregation grouped by
-    (start, centre) over the points expanded by start. A run stops when no
-    centre moves more than ``tol`` times the mean feature variance.
+    A run stops when no centre moves more than ``tol`` times the mean feature variance.
     """
     pts = weighted_points(points).cache()
     try:

@@ -44,6 +44,22 @@ def test_kmeans_is_a_lloyd_fixed_point(spark, blobs):
     assert res.centres == sorted(res.centres)
 
 
+@pytest.mark.parametrize("held", [50_000, 50])
+def test_grid_of_cells_gives_plain_lloyd_steps(spark, monkeypatch, held):
+    """With the points between centres kept by the driver, and summed on the executors."""
+    monkeypatch.setattr(km, "HELD_POINTS", held)
+    rng = np.random.default_rng(3)
+    p = np.vstack([rng.normal(c, 0.5, (1500, 2)) for c in [(0, 0), (4, 0), (0, 4)]] + [np.ones((200, 2))]).round(3)
+    weighted = km.weighted_points(spark.createDataFrame(p.tolist(), "x double, y double"))
+    grid, centres = km.PointGrid(weighted), np.array([[0.5, 0.1], [3.0, 1.0], [1.0, 3.0]])
+    for _ in range(5):
+        nearest = ((p[:, None] - centres) ** 2).sum(-1).argmin(1)
+        sums = grid.centre_sums({7: centres})[7]
+        assert np.allclose(sums, [[(nearest == j).sum(), *p[nearest == j].sum(0)] for j in range(3)])
+        centres = sums[:, 1:] / sums[:, :1]
+    assert grid.points_read < 5 * len(p) / 10
+
+
 def test_minibatch_kmeans_is_close_to_kmeans(spark, blobs):
     xy, df = blobs
     full = km.fit_kmeans(df, k=4, n_init=4, seed=1)

@@ -98,63 +98,39 @@ def minmax_normalize(frame: DataFrame, features: list[str] | None = None, key: s
 
 
 def exact_quantiles(long_values: DataFrame, probs: list[float], accuracy: int = 10000) -> dict:
-    """Exact interpolated quantiles ``v[(n-1)p]`` per feature of ``(feature, v)`` rows, without sorting.
+    """Exact interpolated quantiles ``v[(n-1)p]`` per feature of ``(feature, v)`` rows with finite values, without sorting.
 
-    ``percentile_approx`` brackets every target rank (its rank error is at most
-    n / accuracy); one pass then counts the values below each bracket and
-    groups the values inside it by value. Only those grouped brackets, whose
-    size the accuracy bounds, reach the Spark driver, where the order
-    statistics are read off exactly. Returns ``{feature: [quantile, ...]}``.
+    Each pass cuts the ranges that hold a wanted rank into at most ``accuracy`` parts and
+    counts the values of every part, until the part with the rank holds equal values only.
+    So only counts reach the Spark driver, as many for a large table as for a small one.
+    Returns ``{feature: [quantile, ...]}``.
     """
     vals = long_values.filter(F.col("v").isNotNull())
-    delta = 2.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    stats = vals.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows, accuracy).alias("lo"),
-        F.percentile_approx("v", highs, accuracy).alias("hi"),
-    ).collect()
-    bounds = {}
-    for r in stats:
-        small = r.n < 2 * accuracy
-        bounds[r.feature] = (r.n, [None if small else x for x in r.lo], [None if small else x for x in r.hi])
-    if not bounds:
-        return {}
-    conds_below, brackets = [], []
-    for q in range(len(probs)):
-        lo_case = F.lit(None).cast("double")
-        hi_case = F.lit(None).cast("double")
-        for f, (_, lo, hi) in bounds.items():
-            lo_case = F.when(F.col("feature") == f, F.lit(lo[q]).cast("double")).otherwise(lo_case)
-            hi_case = F.when(F.col("feature") == f, F.lit(hi[q]).cast("double")).otherwise(hi_case)
-        below = lo_case.isNotNull() & (F.col("v") < lo_case)
-        inside = (lo_case.isNull() | (F.col("v") >= lo_case)) & (hi_case.isNull() | (F.col("v") <= hi_case))
-        conds_below.append(F.count_if(below).alias(f"below{q}"))
-        brackets.append(F.when(inside, F.lit(q)))
-    below_rows = {r.feature: r for r in vals.groupBy("feature").agg(*conds_below).collect()}
-    grouped = vals.select("feature", "v", F.explode(F.filter(F.array(*brackets), lambda q: q.isNotNull())).alias("q")) \
-        .groupBy("feature", "q", "v").agg(F.count(F.lit(1)).alias("c")).collect()
-    per: dict = {}
-    for r in grouped:
-        per.setdefault((r.feature, r.q), []).append((r.v, r.c))
-    out = {}
-    for f, (n, _, _) in bounds.items():
-        res = []
-        for q, p in enumerate(probs):
-            h = (n - 1) * p
-            k_lo, k_hi = math.floor(h), math.ceil(h)
-            cum = below_rows[f][f"below{q}"]
-            v_lo = v_hi = None
-            for v, c in sorted(per.get((f, q), [])):
-                if v_lo is None and k_lo < cum + c:
-                    v_lo = v
-                if k_hi < cum + c:
-                    v_hi = v
+    sizes = {r.feature: r for r in vals.groupBy("feature").agg(
+        F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    # Where each wanted rank lies: a range of values, the number of values below it and inside it.
+    ranges = {(f, side((r.n - 1) * p)): (r.lo, r.hi, 0, r.n) for f, r in sizes.items() for p in probs for side in (math.floor, math.ceil)}
+    while wide := {(f, lo, hi, n) for (f, _), (lo, hi, _, n) in ranges.items() if lo < hi}:
+        table = vals.sparkSession.createDataFrame(
+            [(f, lo, hi, n <= accuracy) for f, lo, hi, n in wide], "feature string, lo double, hi double, few boolean")
+        part = F.when(F.col("few"), F.col("v")).otherwise(F.least(
+            F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * accuracy), F.lit(accuracy - 1)).cast("double"))
+        counts = vals.join(F.broadcast(table), "feature").filter("v between lo and hi").groupBy(
+            "feature", "lo", "hi", part.alias("part")).agg(F.min("v").alias("first"), F.max("v").alias("last"), F.count("*").alias("n"))
+        parts: dict = {}
+        for r in counts.collect():
+            parts.setdefault((r.feature, r.lo, r.hi), []).append((r["first"], r["last"], r.n))
+        for (f, rank), (lo, hi, below, _) in list(ranges.items()):
+            for first, last, n in sorted(parts.get((f, lo, hi), [])):
+                if rank < below + n:
+                    ranges[f, rank] = (first, last, below, n)
                     break
-                cum += c
-            res.append(v_lo + (h - k_lo) * (v_hi - v_lo))
-        out[f] = res
+                below += n
+    out = {}
+    for f, r in sizes.items():
+        places = [(r.n - 1) * p for p in probs]
+        low, high = ([ranges[f, side(h)][0] for h in places] for side in (math.floor, math.ceil))
+        out[f] = [x + (h - math.floor(h)) * (y - x) for h, x, y in zip(places, low, high, strict=True)]
     return out
 
 

@@ -2,17 +2,18 @@
 
 The rows are stored once with a unique number each; parts are runs of stored rows.
 The row counts of the stored partitions reach the Spark driver, which draws how many
-rows each part sends to each cell (a slice of a shard) from the multivariate
-hypergeometric distribution: the law that a full random permutation would follow.
-Each part deals its rows out by those counts in random order; each cell permutes
-what it receives. Every row's place is then known without another count, and shard
-sizes are exact by construction.
+rows each part sends to each shard from the multivariate hypergeometric distribution:
+the law that a full random permutation would follow. Each part deals its rows out by
+those counts in random order, and each shard permutes what it receives, so shard sizes
+are exact by construction.
+
+A shard is permuted in pieces, which hashes of the row numbers pick. One pass over the
+row numbers alone counts the pieces, so every piece knows its first slot and is sorted on
+its own. There are as many pieces as the stored bytes ask for, however long single rows are.
 
 Order comes from seeded draws and hashes of the row numbers. So equal rows are
-shuffled like all others, and a task that runs again deals its rows as before.
-Parts number at most ``MAX_PARTS`` and cells as many (plus one per shard), which
-bounds the matrix; rows per task grow with the input and are sorted on disk where
-memory ends.
+shuffled like all others, and a task that runs again deals its rows as before. Only the
+drawn counts pass through the Spark driver, about ``MAX_DRAWS`` at most.
 
 Edge cases: nulls and empty texts are values like any other; equal rows get
 different slots. With fewer rows than shards, some shards are empty. Input
@@ -30,18 +31,19 @@ from pyspark.sql import functions as F
 
 from logsignal.session import scratch_path, ship_package
 
-MAX_PARTS = 2000
+MAX_DRAWS = 4_000_000  # parts times shards
 ROWS_PER_PART = 1_000_000
+PIECE_BYTES = 64 << 20  # as stored
 PLACE_BITS = 33  # a row number holds the stored partition, and the row's place in it in the lower bits
 
 
-def deal_counts(part_rows: list[int], cell_rows: np.ndarray, seed: int) -> np.ndarray:
-    """How many rows each part sends to each cell; rows sum to parts, columns to cells."""
+def deal_counts(part_rows: list[int], shard_rows: np.ndarray, seed: int) -> np.ndarray:
+    """How many rows each part sends to each shard; rows sum to parts, columns to shards."""
     rng = np.random.default_rng(seed)
-    left = cell_rows.astype(np.int64).copy()
+    left = shard_rows.astype(np.int64).copy()
     counts = np.zeros((len(part_rows), len(left)), dtype=np.int64)
     for i, rows in enumerate(part_rows):
-        # A chain of one-cell draws: exact, and not limited to 10^9 rows in all.
+        # A chain of one-shard draws: exact, and not limited to 10^9 rows in all.
         rest, wanted = int(left.sum()), int(rows)
         for j in np.flatnonzero(left):
             if not wanted:
@@ -74,28 +76,24 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11) -> DataFra
     spark = rows.sparkSession
     ship_package(spark)
     path = scratch_path(spark, "numbered-rows")
+    most_parts = max(MAX_DRAWS // shards, 1000)
     # Rows travel in a struct, so no column of theirs can clash.
-    rows.drop("shard", "slot").coalesce(MAX_PARTS // 2).select(
+    rows.drop("shard", "slot").coalesce(most_parts // 2).select(
         F.struct("*").alias("row"), F.monotonically_increasing_id().alias("_row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    found = dict(rows.groupBy(F.shiftright("_row", PLACE_BITS)).count().collect())
-    total = sum(found.values())
-    part_size = max(ROWS_PER_PART, -(-2 * total // MAX_PARTS))
+    files = rows.groupBy(F.shiftright("_row", PLACE_BITS).alias("partition"), "_metadata.file_path").agg(
+        F.count("*").alias("n"), F.max("_metadata.file_size").alias("bytes"))
+    found = {r.partition: (r.n, r.bytes) for r in files.groupBy("partition").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")).collect()}
+    total = sum(n for n, _ in found.values())
+    part_size = max(ROWS_PER_PART, -(-2 * total // most_parts))
     part_rows, first_part = [], np.zeros(max(found, default=0) + 1, dtype=np.int64)
-    for partition, n in sorted(found.items()):
+    for partition, (n, _) in sorted(found.items()):
         first_part[partition] = len(part_rows)
         part_rows += [min(part_size, n - start) for start in range(0, n, part_size)]
-
-    tasks = min(MAX_PARTS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // ROWS_PER_PART)))
-    slices = -(-tasks // shards)
-    shard_rows = [total // shards + (s < total % shards) for s in range(shards)]
-    cell_rows = np.array([n // slices + (c < n % slices) for n in shard_rows for c in range(slices)])
-    first_slot = np.concatenate([[0], np.cumsum(cell_rows)[:-1]]) - np.repeat(
-        np.concatenate([[0], np.cumsum(shard_rows)[:-1]]), slices)
-    counts = deal_counts(part_rows, cell_rows, seed)
+    counts = deal_counts(part_rows, np.array([total // shards + (s < total % shards) for s in range(shards)]), seed)
 
     def deal(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        last, cells = -1, None
+        last, dealt_out = -1, None
         for numbers in batches:
             number = numbers.to_numpy()
             place = number & ((1 << PLACE_BITS) - 1)
@@ -103,13 +101,16 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 11) -> DataFra
             dealt = np.zeros(len(number), dtype=np.int32)
             for p in np.unique(part):
                 if p != last:
-                    last, cells = p, np.repeat(np.arange(counts.shape[1], dtype=np.int32), counts[p])
-                    np.random.default_rng([seed, p]).shuffle(cells)
-                dealt[part == p] = cells[place[part == p] % part_size]
+                    last, dealt_out = p, np.repeat(np.arange(shards, dtype=np.int32), counts[p])
+                    np.random.default_rng([seed, p]).shuffle(dealt_out)
+                dealt[part == p] = dealt_out[place[part == p] % part_size]
             yield pd.Series(dealt)
 
-    dealt = rows.withColumn("_cell", F.pandas_udf(deal, "int")("_row"))
-    again = F.row_number().over(Window.partitionBy("_cell").orderBy(F.xxhash64(F.lit(seed + 2), "_row"), "_row"))
-    starts = F.array(*[F.lit(int(n)) for n in first_slot])
-    return dealt.withColumn("slot", (F.get(starts, F.col("_cell")) + again - 1).cast("long")).withColumn(
-        "shard", F.floor(F.col("_cell") / slices).cast("int")).select("row.*", "slot", "shard")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(size for _, size in found.values()) // PIECE_BYTES)
+    order = F.xxhash64(F.lit(seed + 2), "_row")
+    dealt = rows.withColumns({"shard": F.pandas_udf(deal, "int")("_row"), "_piece": F.pmod(order, F.lit(-(-tasks // shards)))})
+    before = F.sum("_n").over(Window.partitionBy("shard").orderBy("_piece")) - F.col("_n")
+    starts = dealt.groupBy("shard", "_piece").agg(F.count("*").alias("_n")).select("shard", "_piece", before.alias("_start"))
+    place = F.row_number().over(Window.partitionBy("shard", "_piece").orderBy(order, "_row"))
+    return dealt.withColumn("_place", place).join(starts, ["shard", "_piece"]).select(
+        "row.*", (F.col("_start") + F.col("_place") - 1).alias("slot"), "shard")

@@ -61,6 +61,15 @@ def test_all_labelled_rows_count_for_directories(spark):
     assert found == {f"/d{i}/p": "allow" if i % 2 else "block" for i in range(100, 400)}
 
 
+def test_one_blocked_page_does_not_block_its_suffix(spark):
+    urls = ["http://bad.com/a/1"] + [f"http://site{i}.com/a/{i}" for i in range(40)]
+    urls += [f"http://h{i}.{'net' if i % 2 else 'org'}/a/{i}" for i in range(400)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    judged = url_filter.judge_urls(pages, rules=(("bad.com/", "block"), ("net/", "block"), ("org/", "allow")))
+    found = [r.verdict for r in judged.filter("rule is null").collect()]
+    assert found == ["allow"] * 40
+
+
 def test_urls_without_examples_are_allowed(spark):
     pages = spark.createDataFrame([("http://a.b/",), (None,)], "url string")
     assert {r.verdict for r in url_filter.judge_urls(pages).collect()} == {"allow"}
@@ -134,6 +143,19 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark, n, shards):
     assert sorted(r.doc_id for r in placed) == sorted(i % 900 for i in range(n))
 
 
+def test_shards_of_many_pieces(spark, monkeypatch):
+    """Shards that are sorted in many pieces, from rows that are dealt in many parts."""
+    monkeypatch.setattr(sharding, "PIECE_BYTES", 2000)
+    monkeypatch.setattr(sharding, "ROWS_PER_PART", 70)
+    rows = spark.range(3001).select("id", F.repeat(F.lit("word "), F.col("id").cast("int") % 50).alias("text"))
+    found = sharding.shuffle_into_shards(rows, 3).orderBy("shard", "slot").collect()
+    assert [(r.shard, r.slot) for r in found] == [(s, i) for s in range(3) for i in range(1001 if s == 0 else 1000)]
+    ids = [r.id for r in found]
+    assert sorted(ids) == list(range(3001))
+    # Neighbours in a random order differ by a third of the ids on average.
+    assert sum(abs(a - b) for a, b in zip(ids, ids[1:], strict=False)) / 3000 == pytest.approx(1000, rel=0.1)
+
+
 def test_equal_rows_spread_over_the_shards(spark):
     rows = spark.range(4000).select(F.when(F.col("id") % 4 == 0, -1).otherwise(F.col("id")).alias("doc_id"))
     placed = sharding.shuffle_into_shards(rows, 10).orderBy("shard", "slot").collect()

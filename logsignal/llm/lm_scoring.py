@@ -60,6 +60,14 @@ def has_predecessor(before: np.ndarray, n: int) -> np.ndarray:
     return inner
 
 
+def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different key stands (one place of each), and how often it occurs."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
 def count_grams(documents: DataFrame, text_col: str, path: str) -> None:
     """Write ``(a, b, n)`` for all words (b = 0) and word pairs that occur more than once; a = 0 counts all words."""
     for part in range(SLICES):
@@ -69,11 +77,14 @@ def count_grams(documents: DataFrame, text_col: str, path: str) -> None:
                 for block in text_blocks(batch.column(0)):
                     words, before = word_keys(block)
                     second = np.flatnonzero(has_predecessor(before, len(words)))
-                    a, b = np.concatenate([words, words[second - 1]]), np.concatenate([np.zeros_like(words), words[second]])
-                    gram = np.concatenate([words, pair_keys(words[second - 1], words[second])])
-                    mine = np.flatnonzero(gram % SLICES == part)
-                    _, first, n = np.unique(gram[mine], return_index=True, return_counts=True)
-                    found.append((a[mine[first]], b[mine[first]], n))
+                    pairs = pair_keys(words[second - 1], words[second])
+                    mine = words[words % SLICES == part]
+                    at, n = _different(mine)
+                    found.append((mine[at], np.zeros_like(n), n))
+                    chosen = np.flatnonzero(pairs % SLICES == part)
+                    at, n = _different(pairs[chosen])
+                    at = second[chosen[at]]
+                    found.append((words[at - 1], words[at], n))
                     n_words += len(words)
                 if n_words:
                     a, b, n = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -87,8 +98,9 @@ def count_grams(documents: DataFrame, text_col: str, path: str) -> None:
 def gram_table(counts: DataFrame) -> DataFrame:
     """``(gram, n, n_a, n_b)``: the count of every n-gram, and for pairs those of their words (else 0)."""
     words = counts.filter("b = 0 and a <> 0").select(F.col("a").alias("gram"), "n")
-    pairs = counts.filter("b <> 0").join(words.select(F.col("gram").alias("a"), F.col("n").alias("n_a")), "a").join(
-        words.select(F.col("gram").alias("b"), F.col("n").alias("n_b")), "b")
+    # Hash joins spare the sorting of all pairs; a partition of the words is small.
+    pairs = counts.filter("b <> 0").join(words.select(F.col("gram").alias("a"), F.col("n").alias("n_a")).hint("shuffle_hash"), "a").join(
+        words.select(F.col("gram").alias("b"), F.col("n").alias("n_b")).hint("shuffle_hash"), "b")
 
     def with_keys(batches):
         for batch in batches:

@@ -6,23 +6,30 @@
   become one weighted point, all starts advance together, and the run with the
   lowest inertia wins. A grid of cells keeps the sums of its points, so an
   iteration only looks at points of cells that lie between centres.
-* :func:`fit_minibatch_kmeans` is mini-batch k-means. One scan draws the rows of
-  ``STEPS_PER_SCAN`` steps of all starts by hashed key, so the same table gives the
-  same centres however it is partitioned. The draw does not grow with the data.
+* :func:`fit_minibatch_kmeans` is mini-batch k-means. A pool of rows, drawn by hashed
+  key, serves ``STEPS_PER_POOL`` steps of all starts, so the same table gives the same
+  centres however it is partitioned. One pass over the table draws up to
+  ``POOLS_PER_PASS`` pools for a task that takes their steps; the Spark driver sees the
+  centres only. Neither number grows with the data.
 
 Centres are renumbered in (x, y) order so labels are repeatable.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsignal.session import ship_package
 
-STEPS_PER_SCAN = 32
+STEPS_PER_POOL = 32
+POOLS_PER_PASS = 64
 GRID = 128  # cells along each feature
 HELD_POINTS = 50_000  # points of cells between centres that the Spark driver keeps between iterations
 
@@ -261,9 +268,9 @@ def fit_kmeans(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 0, m
         pts.unpersist()
 
 
-def _drawn(points: DataFrame, rows: int, seed: int, scan: int, key: str) -> np.ndarray:
+def _drawn(points: DataFrame, rows: int, seed: int, key: str) -> np.ndarray:
     """The coordinates of the ``rows`` rows whose keys hash lowest."""
-    order = F.xxhash64(F.lit(seed), F.lit(scan), F.col(key))
+    order = F.xxhash64(F.lit(seed), F.lit(0), F.col(key))
     return np.array([(r.x, r.y) for r in points.orderBy(order, key, "x", "y").select("x", "y").limit(rows).collect()])
 
 
@@ -277,6 +284,67 @@ def _kmeanspp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return centres
 
 
+@dataclass
+class MiniBatches:
+    """How all starts take their steps; what they reached is in ``state``, made of numpy values alone."""
+
+    batch_size: int
+    alpha: float  # weight of the latest batch in the smoothed inertia
+    max_no_improvement: int
+    last: int
+    state: dict
+
+    def active(self) -> np.ndarray:
+        return np.flatnonzero(self.state["stale"] < self.max_no_improvement)
+
+    def take(self, pool: np.ndarray, first: int) -> None:
+        """The steps from number ``first`` that one pool serves."""
+        centres, counts, smoothed, best, stale, rng = self.state.values()
+        for step in range(first, min(first + STEPS_PER_POOL, self.last)):
+            for s in self.active():
+                batch = pool[rng.integers(len(pool), size=self.batch_size)]
+                d2 = ((batch[:, None] - centres[s][None]) ** 2).sum(-1)
+                nearest = d2.argmin(1)
+                for j in np.unique(nearest):
+                    own = batch[nearest == j]
+                    counts[s, j] += len(own)
+                    centres[s][j] += (own - centres[s][j]).sum(0) / counts[s, j]
+                cost = d2.min(1).mean()
+                smoothed[s] = cost if step == 0 else smoothed[s] * (1 - self.alpha) + cost * self.alpha
+                stale[s] = 0 if smoothed[s] < best[s] else stale[s] + 1
+                best[s] = min(best[s], smoothed[s])
+
+
+def _after_pools(points: DataFrame, n: int, firsts: list[int], rows: int, seed: int, key: str, run: MiniBatches) -> dict:
+    """The state after the steps of several pools, each of the ``rows`` rows whose keys hash lowest for it."""
+    ship_package(points.sparkSession)
+
+    def steps(batches):
+        pools = {first: [] for first in firsts}
+        missing = dict.fromkeys(firsts, min(rows, n))
+        for batch in batches:
+            number, *xy = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("pool", "x", "y"))
+            for first in np.unique(number).tolist():
+                own = np.flatnonzero(number == first)[:missing[first - 1]]
+                pools[first - 1].append(np.column_stack([c[own] for c in xy]))
+                missing[first - 1] -= len(own)
+        if not any(missing.values()):
+            for first in firsts:
+                run.take(np.concatenate(pools[first]), first)
+        yield pa.RecordBatch.from_arrays([pa.array([None if any(missing.values()) else pickle.dumps(run.state)], pa.binary())], names=["state"])
+
+    order = F.xxhash64(F.lit(seed), F.col("pool"), F.col(key))
+    hashed = points.select(key, "x", "y", F.explode(F.array(*[F.lit(1 + first) for first in firsts])).alias("pool")).withColumn("order", order)
+    share = (rows + 6 * math.sqrt(rows)) / n  # of the hashes that hold enough rows, unless many keys repeat
+    while True:
+        low = hashed if share >= 1 else hashed.filter(F.col("order") < int((share - 0.5) * 2.0**64))
+        low = low.repartition(1).sortWithinPartitions("pool", "order", key, "x", "y").select("pool", "x", "y")
+        found = low.mapInArrow(steps, "state binary").first()
+        if found and found.state is not None:
+            return pickle.loads(found.state)
+        share *= 4
+
+
 def fit_minibatch_kmeans(points: DataFrame, k: int = 4, batch_size: int = 30, n_init: int = 10, seed: int = 0,
                          max_steps: int | None = None, max_no_improvement: int = 10, key: str = "service",
                          init_size: int | None = None) -> KMeansResult:
@@ -291,30 +359,18 @@ def fit_minibatch_kmeans(points: DataFrame, k: int = 4, batch_size: int = 30, n_
         if not n:
             raise ValueError("no points to cluster")
         rng = np.random.default_rng(seed)
-        sample = _drawn(points, init_size or 3 * max(batch_size, k), seed, 0, key)
+        sample = _drawn(points, init_size or 3 * max(batch_size, k), seed, key)
         centres = [_kmeanspp(sample, k, rng) for _ in range(n_init)]
-        counts = np.zeros((n_init, k))
-        smoothed, best, stale = np.full(n_init, np.nan), np.full(n_init, np.inf), np.zeros(n_init, dtype=int)
-        alpha = min(1.0, batch_size * 2.0 / (n + 1))
-        for step in range(max_steps or max(1, 100 * n // batch_size)):
-            active = np.flatnonzero(stale < max_no_improvement)
-            if not len(active):
-                break
-            if step % STEPS_PER_SCAN == 0:
-                pool = _drawn(points, batch_size * n_init * STEPS_PER_SCAN, seed, 1 + step, key)
-            for s in active:
-                batch = pool[rng.integers(len(pool), size=batch_size)]
-                d2 = ((batch[:, None] - centres[s][None]) ** 2).sum(-1)
-                nearest = d2.argmin(1)
-                for j in np.unique(nearest):
-                    own = batch[nearest == j]
-                    counts[s, j] += len(own)
-                    centres[s][j] += (own - centres[s][j]).sum(0) / counts[s, j]
-                cost = d2.min(1).mean()
-                smoothed[s] = cost if step == 0 else smoothed[s] * (1 - alpha) + cost * alpha
-                stale[s] = 0 if smoothed[s] < best[s] else stale[s] + 1
-                best[s] = min(best[s], smoothed[s])
-        return _result(pts, [[tuple(c) for c in cs.tolist()] for cs in centres], seed)
+        state = {"centres": centres, "counts": np.zeros((n_init, k)), "smoothed": np.full(n_init, np.nan),
+                 "best": np.full(n_init, np.inf), "stale": np.zeros(n_init, dtype=int), "rng": rng}
+        run = MiniBatches(batch_size, min(1.0, batch_size * 2.0 / (n + 1)), max_no_improvement,
+                          max_steps or max(1, 100 * n // batch_size), state)
+        step, pools = 0, 1
+        while step < run.last and len(run.active()):
+            firsts = list(range(step, min(run.last, step + pools * STEPS_PER_POOL), STEPS_PER_POOL))
+            run.state = _after_pools(points, n, firsts, batch_size * n_init * STEPS_PER_POOL, seed, key, run)
+            step, pools = firsts[-1] + STEPS_PER_POOL, min(2 * pools, POOLS_PER_PASS)
+        return _result(pts, [[tuple(c) for c in cs.tolist()] for cs in run.state["centres"]], seed)
     finally:
         pts.unpersist()
 

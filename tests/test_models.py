@@ -74,6 +74,32 @@ def test_minibatch_kmeans_does_not_depend_on_partitions(spark, blobs):
     assert fits[0] == fits[1]
 
 
+def test_minibatch_steps_bring_no_drawn_rows_to_the_driver(spark, blobs, monkeypatch):
+    _, df = blobs
+    plain, sizes = type(df).collect, []
+
+    def watched(self):
+        rows = plain(self)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(df), "collect", watched)
+    km.fit_minibatch_kmeans(df, seed=4)
+    assert max(sizes) <= 90  # the rows that the starts are picked from
+
+
+@pytest.mark.parametrize("copies", [1, 400])
+def test_minibatch_pools_do_not_depend_on_the_passes(spark, monkeypatch, copies):
+    """Also where many rows share a key, so that a first guess at the lowest hashes finds too few rows."""
+    xy = np.random.default_rng(8).normal(size=(2000, 2)).cumsum(axis=0)
+    df = spark.createDataFrame([(f"s{i // copies}", float(a), float(b)) for i, (a, b) in enumerate(xy)], "service string, x double, y double")
+    fits = []
+    for pools in (1, 8):
+        monkeypatch.setattr(km, "POOLS_PER_PASS", pools)
+        fits.append(km.fit_minibatch_kmeans(df, k=3, batch_size=2, n_init=1, seed=5, max_steps=200, max_no_improvement=200).centres)
+    assert fits[0] == fits[1]
+
+
 def test_repeated_points_weigh_as_much_as_their_rows(spark):
     rows = [(f"a{i}", 0.0, 0.0) for i in range(30)] + [("b", 1.0, 0.0), ("c", 9.0, 0.0), ("d", 9.0, 1.0)]
     res = km.fit_kmeans(spark.createDataFrame(rows, "service string, x double, y double"), k=2, n_init=3)

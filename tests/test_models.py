@@ -183,3 +183,24 @@ def test_mixture_jobs_follow_from_the_fitted_table(spark):
 def test_align_centres_finds_the_nearest():
     got = km.align_centres([(0.0, 0.0), (5.0, 5.0)], [(4.0, 5.0), (9.0, 9.0), (0.0, 1.0)])
     assert [(r[0], r[3], r[6]) for r in got] == [(0, 2, 1.0), (1, 0, 1.0)]
+
+
+def test_align_centres_brings_no_drawn_rows_to_the_driver(spark, monkeypatch):
+    base, sizes = sf_dir("sf0.01"), []
+    frame = type(jobs.points(spark, base))
+    plain = frame.collect
+
+    def watched(self):
+        rows = plain(self)
+        sizes.append(len(rows))
+        return rows
+
+    fit = km.fit_minibatch_kmeans
+
+    def watched_fit(*args, **named):
+        monkeypatch.setattr(frame, "collect", watched)
+        return fit(*args, **named)
+
+    monkeypatch.setattr(km, "fit_minibatch_kmeans", watched_fit)
+    found = jobs.align_centres(spark, base).toPandas()
+    assert sorted(found["kmeans_centre"]) == [0, 1, 2, 3] and max(sizes) <= 90
